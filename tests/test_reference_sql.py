@@ -1,0 +1,36 @@
+"""Each query against an independent DuckDB statement of its definition."""
+
+import pytest
+
+from conftest import assert_same_rows, data_dir, duck
+from regiolq import catalog
+from regiolq.operators import deliveries, dimensions, enrich, quotient
+
+CASES = {
+    "delivery_manifest": deliveries.DELIVERY_MANIFEST_SQL,
+    "industry_dimension": dimensions.INDUSTRY_DIMENSION_SQL,
+    "geography_dimensions": dimensions.GEOGRAPHY_DIMENSIONS_SQL,
+    "dictionary_duplicates": dimensions.DICTIONARY_DUPLICATES_SQL,
+    "distinct_sector_lookup": dimensions.SECTOR_LOOKUP_SQL,
+    "establishment_conform": enrich.ESTABLISHMENT_CONFORM_SQL,
+    "snowflake_enrich": enrich.SNOWFLAKE_ENRICH_SQL,
+    "cell_counts": enrich.CELL_COUNTS_SQL,
+    "regional_share": quotient.REGIONAL_SHARE_SQL,
+    "national_share": quotient.NATIONAL_SHARE_SQL,
+    "state_share": quotient.STATE_SHARE_SQL,
+    "lq_section_municipality": quotient.LQ_SECTION_MUNICIPALITY_SQL,
+    "lq_division_municipality": quotient.LQ_DIVISION_MUNICIPALITY_SQL,
+    "lq_section_microregion": quotient.LQ_SECTION_MICROREGION_SQL,
+    "lq_division_microregion": quotient.LQ_DIVISION_MICROREGION_SQL,
+    "lq_section_mesoregion": quotient.LQ_SECTION_MESOREGION_SQL,
+    "lq_division_mesoregion": quotient.LQ_DIVISION_MESOREGION_SQL,
+    "lq_all_levels": quotient.LQ_ALL_LEVELS_SQL,
+    "lq_weighted": quotient.LQ_WEIGHTED_SQL,
+}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_query_matches_reference_sql(spark, name, scale):
+    df = getattr(catalog, name)(spark, data_dir(scale))
+    assert_same_rows(df, duck(scale), CASES[name])
