@@ -12,9 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regiolq.model import Study
+from regiolq.operators import analytics as A
+from regiolq.operators import deliveries as D
 from regiolq.operators import dimensions as DIM
+from regiolq.operators import quality as QA
 from regiolq.operators import quotient as Q
 from regiolq.operators import serving as S
+from regiolq.operators import sketches as SK
 
 
 # -- conformed rows and dimensions ------------------------------------------
@@ -152,3 +156,135 @@ def view_section_mesoregion(spark: SparkSession, base_dir: str) -> DataFrame:
 def view_division_mesoregion(spark: SparkSession, base_dir: str) -> DataFrame:
     """fact_div_meso with region names and ids up to the state and division labels."""
     return _view(spark, base_dir, "meso", "divisao")
+
+
+# -- reports over the facts ----------------------------------------------------
+def establishment_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows per municipality and year with the change from its previous year of data."""
+    return A.establishment_growth(Study.of(spark, base_dir).cells)
+
+
+def sector_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows per year at class, division, section and total level."""
+    return A.sector_rollup(Study.of(spark, base_dir).cells)
+
+
+def lq_section_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """National section quotients as one map per municipality and year."""
+    st = Study.of(spark, base_dir)
+    return A.lq_section_matrix(st.fact("muni", "secao"), st.industry)
+
+
+def top_specializations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five most specialized sections of each municipality per year."""
+    return A.top_specializations(Study.of(spark, base_dir).fact("muni", "secao"))
+
+
+def specialization_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Year-over-year change of each municipality-division national quotient."""
+    return A.specialization_trend(Study.of(spark, base_dir).fact("muni", "divisao"))
+
+
+def emerging_specializations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Municipality-division pairs that become specialized in a year."""
+    return A.emerging_specializations(Study.of(spark, base_dir).fact("muni", "divisao"))
+
+
+def persistent_specializations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Municipality-section pairs specialized in every year of the municipality."""
+    return A.persistent_specializations(Study.of(spark, base_dir).fact("muni", "secao"))
+
+
+def sector_specialized_regions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per division and year, the specialized municipalities and their share of rows."""
+    st = Study.of(spark, base_dir)
+    return A.sector_specialized_regions(st.fact("muni", "divisao"), st.cells)
+
+
+def diversity_ubiquity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Specialized divisions per municipality and specialized municipalities per division."""
+    return A.diversity_ubiquity(Study.of(spark, base_dir).fact("muni", "divisao"))
+
+
+def lq_classification(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every quotient of the six grains labelled specialized, average or low."""
+    return A.lq_classification(Study.of(spark, base_dir).all_levels)
+
+
+def surrogate_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deterministic sequential ids for the rows of each fact grain."""
+    return A.surrogate_ids(Study.of(spark, base_dir).all_levels)
+
+
+def lq_consistency_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deviation of each grain and year from the quotient laws, before rounding."""
+    return A.consistency_check(Study.of(spark, base_dir).quotients(Q.GRAINS))
+
+
+def redelivery_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fact cells changed by corrected deliveries: earliest versus latest delivery."""
+    st = Study.of(spark, base_dir)
+    old_cells = st.cells_of(st.conformed_with_file(D.superseded_deliveries(st.manifest, earliest=True)))
+    old = Q.all_levels(old_cells)
+    return A.fact_differences(old, st.all_levels)
+
+
+# -- data quality -------------------------------------------------------------
+def primary_key_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Null or repeated keys of the five dimensions."""
+    st = Study.of(spark, base_dir)
+    return QA.primary_key_check(QA.dimension_keys(st.geography, st.industry))
+
+
+def foreign_key_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dimension and fact rows whose parent key does not exist."""
+    st = Study.of(spark, base_dir)
+    return QA.foreign_key_check(st.geography, st.facts())
+
+
+def join_loss_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per year, conformed rows lost in the dimension joins."""
+    st = Study.of(spark, base_dir)
+    return QA.join_loss_audit(st.conformed, st.municipality_keys, st.industry_keys)
+
+
+def rejected_rows_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every counted raw row that does not reach the facts, with its first failing reason."""
+    st = Study.of(spark, base_dir)
+    return QA.rejected_rows(st.annotated, st.geography.municipio, st.municipality_keys, st.industry_keys)
+
+
+def raw_code_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw class and municipality code forms per current delivery."""
+    return QA.raw_code_profile(Study.of(spark, base_dir).annotated)
+
+
+# -- sketches -------------------------------------------------------------------
+def approx_distinct_classes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distinct classes per municipality and year."""
+    return SK.approx_distinct_classes(Study.of(spark, base_dir).enriched)
+
+
+def approx_lq_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate quartiles and 90th percentile of municipal section quotients."""
+    return SK.approx_lq_quantiles(Study.of(spark, base_dir).fact("muni", "secao"))
+
+
+def heavy_hitter_municipalities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Municipalities holding at least 1% of a year's rows."""
+    return SK.heavy_hitters(Study.of(spark, base_dir).cells)
+
+
+def sampled_lq_estimate(spark: SparkSession, base_dir: str, fraction: float = 0.1, seed: int = 7) -> DataFrame:
+    """Municipality-section quotients estimated from a 10% sample of the rows."""
+    st = Study.of(spark, base_dir)
+    cells = st.cells_of(SK.sample_rows(st.conformed, fraction, seed))
+    lq = Q.quotients(cells, [("muni", "secao")])
+    return lq.select(
+        "ano",
+        F.col("id_regiao").alias("id_municipio"),
+        F.col("setor").alias("secao"),
+        F.col("w_rs").alias("n_amostra"),
+        F.col("indice_nac").alias("indice_muni_nac"),
+        F.col("indice_est").alias("indice_muni_est"),
+    )

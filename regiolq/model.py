@@ -78,6 +78,14 @@ class Study:
     def conformed(self) -> DataFrame:
         return self.conformed_with_file()
 
+    @cached_property
+    def annotated(self) -> DataFrame:
+        """Counted raw rows of both layouts, sentinel rows included, with
+        conformed codes and raw texts."""
+        txt = C.annotate_txt(self.current_rows("txt"))
+        csv = C.annotate_csv(self.current_rows("csv"), self.repair_tag)
+        return txt.unionByName(csv)
+
     # -- dimensions -------------------------------------------------------
     @cached_property
     def geography(self) -> DIM.Geography:

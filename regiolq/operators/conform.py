@@ -68,6 +68,35 @@ def conform_csv(rows: DataFrame, repair_tag: str = FLOAT_SUFFIX_TAG) -> DataFram
     )
 
 
+def annotate_txt(rows: DataFrame) -> DataFrame:
+    """Semicolon rows, sentinel rows included, with the conformed codes and
+    the raw texts: file_name, ano, id_municipio, classe, municipio_bruto,
+    classe_bruta, sentinela."""
+    return rows.select(
+        "file_name",
+        year_from_filename("file_name").alias("ano"),
+        F.trim(T.TXT_MUNICIPIO).alias("id_municipio"),
+        zero_pad_code(F.trim(T.TXT_CLASSE)).alias("classe"),
+        F.col(T.TXT_MUNICIPIO).alias("municipio_bruto"),
+        F.col(T.TXT_CLASSE).alias("classe_bruta"),
+        F.col(T.TXT_CLASSE).eqNullSafe(F.lit(CLASS_SENTINEL)).alias("sentinela"),
+    )
+
+
+def annotate_csv(rows: DataFrame, repair_tag: str = FLOAT_SUFFIX_TAG) -> DataFrame:
+    """Comma rows with the conformed codes and the raw texts (as
+    ``annotate_txt``; the layout has no sentinel)."""
+    return rows.select(
+        "file_name",
+        F.trim(T.CSV_ANO).try_cast("int").alias("ano"),
+        code_prefix(F.trim(T.CSV_MUNICIPIO)).alias("id_municipio"),
+        zero_pad_code(float_suffix_repair(F.trim(T.CSV_CLASSE), "file_name", repair_tag)).alias("classe"),
+        F.col(T.CSV_MUNICIPIO).alias("municipio_bruto"),
+        F.col(T.CSV_CLASSE).alias("classe_bruta"),
+        F.lit(False).alias("sentinela"),
+    )
+
+
 def detect_layout(columns: list[str]) -> str:
     """Name the layout whose identifying columns are all present.
 

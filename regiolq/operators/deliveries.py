@@ -67,7 +67,9 @@ def superseded_deliveries(manifest: DataFrame, earliest: bool = True) -> DataFra
     correction); with ``earliest=False`` the latest, as ``current_deliveries``."""
     w = Window.partitionBy("file_name")
     pick = F.min if earliest else F.max
-    chosen = manifest.where(F.col("delivered_at") == pick("delivered_at").over(w))
+    chosen = manifest.withColumn("_pick", pick("delivered_at").over(w)).where(
+        F.col("delivered_at") == F.col("_pick")
+    )
     cur = chosen.select("source_path", "delivered_at", "file_name", "layout").persist()
     return bounded_broadcast(cur, MAX_DELIVERIES, "delivery manifest")
 

@@ -103,8 +103,8 @@ def quotients(
     measure: str = "n",
     bench: DataFrame | None = None,
 ) -> DataFrame:
-    """Columns: nivel_geo, nivel_setor, ano, id_regiao, setor, id_uf, w_rs,
-    w_r, indice_nac, indice_est.
+    """Columns: nivel_geo, nivel_setor, ano, id_regiao, setor, id_uf, the
+    sums w_rs, w_r, w_us, w_u, w_s, w_all, and indice_nac, indice_est.
 
     ``bench`` is the ``benchmark`` of the same cells and measure, already
     size-checked and broadcast by the caller; when omitted it is built here
@@ -130,6 +130,10 @@ def quotients(
         "id_uf",
         "w_rs",
         "w_r",
+        "w_us",
+        "w_u",
+        "w_s",
+        "w_all",
         clean_quotient(share, F.try_divide(_d("w_s"), _d("w_all"))).alias("indice_nac"),
         clean_quotient(share, F.try_divide(_d("w_us"), _d("w_u"))).alias("indice_est"),
     )
