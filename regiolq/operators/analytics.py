@@ -249,3 +249,108 @@ def fact_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     return o.join(n, GRAIN_KEYS, "full").where(~same).select(
         *GRAIN_KEYS, "nac_antigo", "est_antigo", "nac_novo", "est_novo"
     )
+
+
+# Reference SQL (DuckDB dialect) for the reports, over the enriched rows and
+# the fact statements of the quotient module.
+def _facts_prefix() -> str:
+    from regiolq.operators.quotient import fact_select
+
+    return (
+        f"fsm AS ({fact_select('muni', 'secao')}),\n"
+        f"fdm AS ({fact_select('muni', 'divisao')})"
+    )
+
+
+def _with_facts(select: str) -> str:
+    from regiolq.operators.enrich import with_enriched
+
+    return with_enriched("", extra_ctes=_facts_prefix()) + select
+
+
+ESTABLISHMENT_GROWTH_SQL = _with_facts(
+    """SELECT ano, id_municipio, n,
+       lag(ano) OVER w AS ano_anterior, lag(n) OVER w AS n_anterior,
+       CAST(n AS DOUBLE) / lag(n) OVER w - 1 AS variacao
+FROM (SELECT ano, id_municipio, count(*) AS n FROM enriched GROUP BY ano, id_municipio)
+WINDOW w AS (PARTITION BY id_municipio ORDER BY ano)"""
+)
+
+SECTOR_ROLLUP_SQL = _with_facts(
+    """SELECT ano, 'classe' AS nivel, classe AS codigo, count(*) AS n FROM enriched GROUP BY ano, classe
+UNION ALL SELECT ano, 'divisao', divisao, count(*) FROM enriched GROUP BY ano, divisao
+UNION ALL SELECT ano, 'secao', CAST(secao AS VARCHAR), count(*) FROM enriched GROUP BY ano, secao
+UNION ALL SELECT ano, 'total', NULL, count(*) FROM enriched GROUP BY ano"""
+)
+
+TOP_SPECIALIZATIONS_SQL = _with_facts(
+    """SELECT ano, id_municipio, CAST(rank AS INTEGER) AS rank, secao, indice_muni_nac, indice_muni_est
+FROM (SELECT *, row_number() OVER (PARTITION BY ano, id_municipio ORDER BY indice_muni_nac DESC, secao) AS rank
+      FROM fsm)
+WHERE rank <= 5"""
+)
+
+SPECIALIZATION_TREND_SQL = _with_facts(
+    """SELECT c.ano, c.id_municipio, c.divisao, c.indice_muni_nac AS lq, p.indice_muni_nac AS lq_anterior,
+       round_even((c.indice_muni_nac - p.indice_muni_nac) * 1000, 0) / 1000 AS delta
+FROM fdm c JOIN fdm p ON p.ano = c.ano - 1 AND p.id_municipio = c.id_municipio AND p.divisao = c.divisao"""
+)
+
+EMERGING_SPECIALIZATIONS_SQL = _with_facts(
+    """SELECT c.ano, c.id_municipio, c.divisao, c.indice_muni_nac AS lq
+FROM fdm c
+WHERE c.indice_muni_nac > 1 AND c.ano > (SELECT min(ano) FROM fdm)
+  AND NOT EXISTS (SELECT 1 FROM fdm p WHERE p.ano = c.ano - 1 AND p.id_municipio = c.id_municipio
+                  AND p.divisao = c.divisao AND p.indice_muni_nac > 1)"""
+)
+
+PERSISTENT_SPECIALIZATIONS_SQL = _with_facts(
+    """SELECT f.id_municipio, f.secao, CAST(y.anos AS INTEGER) AS anos, min(f.indice_muni_nac) AS lq_minimo,
+       avg(f.indice_muni_nac) AS lq_medio
+FROM fsm f JOIN (SELECT id_municipio, count(DISTINCT ano) AS anos FROM fsm GROUP BY id_municipio) y
+  USING (id_municipio)
+GROUP BY f.id_municipio, f.secao, y.anos
+HAVING count(*) = y.anos AND min(f.indice_muni_nac) > 1"""
+)
+
+SECTOR_SPECIALIZED_REGIONS_SQL = _with_facts(
+    """SELECT c.ano, c.divisao,
+       count(*) FILTER (WHERE f.indice_muni_nac > 1) AS municipios,
+       sum(c.n) AS n,
+       coalesce(sum(c.n) FILTER (WHERE f.indice_muni_nac > 1), 0) AS n_especializados,
+       CAST(coalesce(sum(c.n) FILTER (WHERE f.indice_muni_nac > 1), 0) AS DOUBLE) / sum(c.n) AS share
+FROM (SELECT ano, id_municipio, TRY_CAST(divisao AS INTEGER) AS divisao, count(*) AS n
+      FROM enriched GROUP BY ALL) c
+LEFT JOIN fdm f USING (ano, id_municipio, divisao)
+GROUP BY c.ano, c.divisao"""
+)
+
+DIVERSITY_UBIQUITY_SQL = _with_facts(
+    """SELECT ano, 'municipio' AS tipo, id_municipio AS codigo,
+       CAST(count(*) FILTER (WHERE indice_muni_nac >= 1) AS BIGINT) AS valor
+FROM fdm GROUP BY ano, id_municipio
+UNION ALL
+SELECT ano, 'divisao', CAST(divisao AS VARCHAR), CAST(count(*) FILTER (WHERE indice_muni_nac >= 1) AS BIGINT)
+FROM fdm GROUP BY ano, divisao"""
+)
+
+
+def _all_levels_prefix(select: str) -> str:
+    from regiolq.operators.enrich import with_enriched
+    from regiolq.operators.quotient import all_levels_select
+
+    return with_enriched("", extra_ctes=f"lq AS ({all_levels_select()})") + select
+
+
+LQ_CLASSIFICATION_SQL = _all_levels_prefix(
+    """SELECT nivel_geo, nivel_setor, ano, id_regiao, setor,
+       CASE WHEN indice_nac > 1 THEN 'especializada' WHEN indice_nac = 1 THEN 'media' ELSE 'baixa' END AS classe_nac,
+       CASE WHEN indice_est > 1 THEN 'especializada' WHEN indice_est = 1 THEN 'media' ELSE 'baixa' END AS classe_est
+FROM lq"""
+)
+
+SURROGATE_IDS_SQL = _all_levels_prefix(
+    """SELECT nivel_geo, nivel_setor, ano, id_regiao, setor,
+       row_number() OVER (PARTITION BY nivel_geo, nivel_setor ORDER BY ano, id_regiao, setor) AS id
+FROM lq"""
+)

@@ -162,3 +162,25 @@ conformed AS (
     FROM csv_current
 )"""
 )
+
+# Reference SQL (DuckDB dialect): counted raw rows, sentinel rows included,
+# with conformed codes and raw texts. Follows the conformed CTE.
+ANNOTATED_CTE = (
+    r"""
+annotated AS (
+    SELECT file_name,
+           TRY_CAST(NULLIF(regexp_extract(file_name, '(\d{4})\.[^.]*$', 1), '') AS INTEGER) AS ano,
+           trim(municipio) AS id_municipio, """
+    + pad_sql("trim(cnae_classe)")
+    + r""" AS classe,
+           municipio AS municipio_bruto, cnae_classe AS classe_bruta,
+           cnae_classe IS NOT DISTINCT FROM '000-1' AS sentinela
+    FROM txt_current
+    UNION ALL
+    SELECT file_name, TRY_CAST(trim(ano) AS INTEGER), substr(trim(id_municipio), 1, 6), """
+    + pad_sql("cls")
+    + r""",
+           id_municipio, cnae_2, false
+    FROM csv_current
+)"""
+)

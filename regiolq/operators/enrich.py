@@ -68,14 +68,17 @@ enriched AS (
 )"""
 
 
-def with_enriched(select: str) -> str:
-    """A full reference query: every shared CTE, then ``select``."""
+def with_enriched(select: str, extra_ctes: str = "") -> str:
+    """A full reference query: every shared CTE (and ``extra_ctes``), then
+    ``select``."""
     from regiolq.operators.conform import CONFORMED_CTE
     from regiolq.operators.deliveries import DELIVERIES_CTE
     from regiolq.operators.dimensions import GEOGRAPHY_CTE, INDUSTRY_CTE
 
-    ctes = ",".join([DELIVERIES_CTE, CONFORMED_CTE, GEOGRAPHY_CTE, INDUSTRY_CTE, ENRICHED_CTE])
-    return "WITH" + ctes + "\n" + select
+    parts = [DELIVERIES_CTE, CONFORMED_CTE, GEOGRAPHY_CTE, INDUSTRY_CTE, ENRICHED_CTE]
+    if extra_ctes:
+        parts.append("\n" + extra_ctes)
+    return "WITH" + ",".join(parts) + "\n" + select
 
 
 SNOWFLAKE_ENRICH_SQL = with_enriched(

@@ -167,3 +167,99 @@ def raw_code_profile(rows: DataFrame) -> DataFrame:
         .groupBy("file_name", "campo", "forma")
         .agg(F.count(F.lit(1)).alias("linhas"))
     )
+
+
+# Reference SQL (DuckDB dialect) for the checks.
+def _sql(select: str, extra: str = "") -> str:
+    from regiolq.operators.conform import ANNOTATED_CTE
+    from regiolq.operators.enrich import with_enriched
+
+    ctes = ANNOTATED_CTE.strip() + ("," + extra if extra else "")
+    return with_enriched("", extra_ctes=ctes) + select
+
+
+PRIMARY_KEY_CHECK_SQL = _sql(
+    """SELECT 'dim_uf' AS tabela, id_uf AS chave, count(*) AS ocorrencias FROM dim_uf
+   GROUP BY id_uf HAVING id_uf IS NULL OR count(*) > 1
+UNION ALL SELECT 'dim_mesorregiao', id_mesorregiao, count(*) FROM dim_mesorregiao
+   GROUP BY id_mesorregiao HAVING id_mesorregiao IS NULL OR count(*) > 1
+UNION ALL SELECT 'dim_microrregiao', id_microrregiao, count(*) FROM dim_microrregiao
+   GROUP BY id_microrregiao HAVING id_microrregiao IS NULL OR count(*) > 1
+UNION ALL SELECT 'dim_municipio', id_municipio, count(*) FROM dim_municipio
+   GROUP BY id_municipio HAVING id_municipio IS NULL OR count(*) > 1
+UNION ALL SELECT 'dim_cnae', classe, count(*) FROM dim_cnae GROUP BY classe HAVING classe IS NULL OR count(*) > 1"""
+)
+
+
+def _fk_facts() -> str:
+    from regiolq.operators.quotient import GRAINS, REGION_LEVELS, fact_select
+
+    dims = {"muni": "dim_municipio", "micro": "dim_microrregiao", "meso": "dim_mesorregiao"}
+    parts = []
+    for g, s in GRAINS:
+        r = REGION_LEVELS[g]
+        parts.append(
+            f"SELECT 'fact_{s[:3]}_{g}' AS tabela, concat_ws('|', CAST(ano AS VARCHAR), {r}, CAST({s} AS VARCHAR)) "
+            f"AS chave, {r} AS pai FROM ({fact_select(g, s)}) f "
+            f"WHERE {r} IS NOT NULL AND {r} NOT IN (SELECT {r} FROM {dims[g]} WHERE {r} IS NOT NULL)"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+FOREIGN_KEY_CHECK_SQL = _sql(
+    """SELECT 'dim_mesorregiao' AS tabela, id_mesorregiao AS chave, id_uf AS pai FROM dim_mesorregiao
+   WHERE id_uf IS NOT NULL AND id_uf NOT IN (SELECT id_uf FROM dim_uf WHERE id_uf IS NOT NULL)
+UNION ALL SELECT 'dim_microrregiao', id_microrregiao, id_mesorregiao FROM dim_microrregiao
+   WHERE id_mesorregiao IS NOT NULL
+     AND id_mesorregiao NOT IN (SELECT id_mesorregiao FROM dim_mesorregiao WHERE id_mesorregiao IS NOT NULL)
+UNION ALL SELECT 'dim_municipio', id_municipio, id_microrregiao FROM dim_municipio
+   WHERE id_microrregiao IS NOT NULL
+     AND id_microrregiao NOT IN (SELECT id_microrregiao FROM dim_microrregiao WHERE id_microrregiao IS NOT NULL)
+UNION ALL
+"""
+    + _fk_facts()
+)
+
+JOIN_LOSS_AUDIT_SQL = _sql(
+    """SELECT ano, rows_in, rows_kept, rows_in - rows_kept AS rows_lost,
+       round(100.0 * (rows_in - rows_kept) / rows_in, 2) AS lost_pct
+FROM (
+    SELECT c.ano, count(*) AS rows_in, count(*) FILTER (WHERE m.ok AND d.ok) AS rows_kept
+    FROM conformed c
+    LEFT JOIN (SELECT id_municipio, true AS ok FROM chain_muni) m USING (id_municipio)
+    LEFT JOIN (SELECT classe, true AS ok FROM dim_cnae) d USING (classe)
+    GROUP BY c.ano
+)"""
+)
+
+REJECTED_ROWS_SQL = _sql(
+    """SELECT file_name, ano, municipio_bruto, classe_bruta, motivo FROM (
+    SELECT a.*, CASE
+        WHEN a.sentinela THEN 'sentinel'
+        WHEN a.id_municipio IS NULL THEN 'municipio_nulo'
+        WHEN a.id_municipio NOT IN (SELECT id_municipio FROM dim_municipio WHERE id_municipio IS NOT NULL)
+            THEN 'municipio_desconhecido'
+        WHEN a.id_municipio NOT IN (SELECT id_municipio FROM chain_muni) THEN 'hierarquia_quebrada'
+        WHEN a.classe IS NULL THEN 'classe_nula'
+        WHEN a.classe NOT IN (SELECT classe FROM dim_cnae) THEN 'classe_desconhecida'
+    END AS motivo
+    FROM annotated a
+) WHERE motivo IS NOT NULL"""
+)
+
+
+def _form_sql(x: str) -> str:
+    return (
+        f"CASE WHEN {x} IS NULL THEN 'nulo' WHEN {x} = '000-1' THEN 'sentinela' "
+        f"WHEN {x} <> trim({x}) THEN 'espacos' WHEN ends_with({x}, '.0') THEN 'sufixo_decimal' "
+        f"WHEN regexp_full_match({x}, '[0-9]+') THEN 'digitos_' || CAST(length({x}) AS VARCHAR) ELSE 'outro' END"
+    )
+
+
+RAW_CODE_PROFILE_SQL = _sql(
+    f"""SELECT file_name, campo, forma, count(*) AS linhas FROM (
+    SELECT file_name, 'classe' AS campo, {_form_sql('classe_bruta')} AS forma FROM annotated
+    UNION ALL
+    SELECT file_name, 'municipio', {_form_sql('municipio_bruto')} FROM annotated
+) GROUP BY file_name, campo, forma"""
+)

@@ -234,21 +234,30 @@ def _quotient_select(geo_level: str, sector_level: str, measure: str = "count(*)
     )"""
 
 
-def fact_sql(geo_level: str, sector_level: str, measure: str = "count(*)") -> str:
+def fact_select(geo_level: str, sector_level: str, measure: str = "count(*)") -> str:
+    """One fact as a SELECT over the ``enriched`` CTE."""
     region = REGION_LEVELS[geo_level]
-    return with_enriched(
+    return (
         f"SELECT ano, r AS {region}, CAST(s AS INTEGER) AS {sector_level}, nac AS indice_{geo_level}_nac, "
         f"est AS indice_{geo_level}_est FROM ({_quotient_select(geo_level, sector_level, measure)})"
     )
 
 
-def all_levels_sql() -> str:
-    parts = [
+def fact_sql(geo_level: str, sector_level: str, measure: str = "count(*)") -> str:
+    return with_enriched(fact_select(geo_level, sector_level, measure))
+
+
+def all_levels_select() -> str:
+    """The six grains as one SELECT over the ``enriched`` CTE."""
+    return "\nUNION ALL\n".join(
         f"SELECT '{g}' AS nivel_geo, '{s}' AS nivel_setor, ano, r AS id_regiao, CAST(s AS INTEGER) AS setor, "
         f"nac AS indice_nac, est AS indice_est FROM ({_quotient_select(g, s)})"
         for g, s in GRAINS
-    ]
-    return with_enriched("\nUNION ALL\n".join(parts))
+    )
+
+
+def all_levels_sql() -> str:
+    return with_enriched(all_levels_select())
 
 
 LQ_SECTION_MUNICIPALITY_SQL = fact_sql("muni", "secao")

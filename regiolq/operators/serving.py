@@ -59,3 +59,34 @@ def serving_view(
     )
     out = f.join(chain, region).join(labels, "_key")
     return out.select("ano", *GEO_COLUMNS[geo_level], *SECTOR_COLUMNS[sector_level], nac, est)
+
+
+# Reference SQL (DuckDB dialect) for the serving tables.
+def view_sql(geo_level: str, sector_level: str) -> str:
+    from regiolq.operators.enrich import with_enriched
+    from regiolq.operators.quotient import REGION_LEVELS, fact_select
+
+    region = REGION_LEVELS[geo_level]
+    if sector_level == "secao":
+        labels = "SELECT DISTINCT CAST(secao AS VARCHAR) AS secao, descricao_secao, CAST(secao AS VARCHAR) AS k FROM dim_cnae"
+    else:
+        labels = (
+            "SELECT DISTINCT divisao, descricao_divisao, CAST(secao AS VARCHAR) AS secao, descricao_secao, "
+            "divisao AS k FROM dim_cnae"
+        )
+    cols = ", ".join(f"c.{c}" if c != region else f"f.{c}" for c in GEO_COLUMNS[geo_level])
+    sec = ", ".join(f"l.{c}" for c in SECTOR_COLUMNS[sector_level])
+    return with_enriched(
+        f"""SELECT f.ano, {cols}, {sec}, f.indice_{geo_level}_nac, f.indice_{geo_level}_est
+FROM ({fact_select(geo_level, sector_level)}) f
+JOIN chain_{geo_level} c ON c.{region} = f.{region}
+JOIN ({labels}) l ON l.k = CAST(f.{sector_level} AS VARCHAR)"""
+    )
+
+
+VIEW_SECTION_MUNICIPALITY_SQL = view_sql("muni", "secao")
+VIEW_DIVISION_MUNICIPALITY_SQL = view_sql("muni", "divisao")
+VIEW_SECTION_MICROREGION_SQL = view_sql("micro", "secao")
+VIEW_DIVISION_MICROREGION_SQL = view_sql("micro", "divisao")
+VIEW_SECTION_MESOREGION_SQL = view_sql("meso", "secao")
+VIEW_DIVISION_MESOREGION_SQL = view_sql("meso", "divisao")

@@ -54,3 +54,18 @@ def heavy_hitters(cells: DataFrame, threshold: float = 0.01) -> DataFrame:
 def sample_rows(conformed: DataFrame, fraction: float, seed: int) -> DataFrame:
     """A Bernoulli sample of the rows (each kept with probability ``fraction``)."""
     return conformed.sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+# Reference SQL (DuckDB dialect) for the exact heavy-hitter report.
+def _heavy_hitters_sql() -> str:
+    from regiolq.operators.enrich import with_enriched
+
+    return with_enriched(
+        """SELECT ano, id_municipio, n AS n_estimado FROM (
+    SELECT ano, id_municipio, count(*) AS n, sum(count(*)) OVER (PARTITION BY ano) AS total
+    FROM enriched GROUP BY ano, id_municipio
+) WHERE n >= CAST(0.01 AS DOUBLE) * total"""
+    )
+
+
+HEAVY_HITTERS_SQL = _heavy_hitters_sql()
