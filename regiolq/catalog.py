@@ -19,6 +19,8 @@ from regiolq.operators import quality as QA
 from regiolq.operators import quotient as Q
 from regiolq.operators import serving as S
 from regiolq.operators import sketches as SK
+from regiolq.plans import layers as L
+from regiolq.plans.warehouse import Warehouse, fresh_root
 
 
 # -- conformed rows and dimensions ------------------------------------------
@@ -124,8 +126,7 @@ def lq_weighted(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # -- serving tables ------------------------------------------------------------
 def _view(spark: SparkSession, base_dir: str, geo_level: str, sector_level: str) -> DataFrame:
-    st = Study.of(spark, base_dir)
-    return S.serving_view(st.fact(geo_level, sector_level), st.geography, st.industry, geo_level, sector_level)
+    return Study.of(spark, base_dir).view(geo_level, sector_level)
 
 
 def view_section_municipality(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -288,3 +289,45 @@ def sampled_lq_estimate(spark: SparkSession, base_dir: str, fraction: float = 0.
         F.col("indice_nac").alias("indice_muni_nac"),
         F.col("indice_est").alias("indice_muni_est"),
     )
+
+
+# -- layer jobs -----------------------------------------------------------------
+# Each writes into a new folder under the session's shared scratch folder
+# (checkpoint folder, else SQL warehouse folder) and returns what it wrote.
+def bronze_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Land current raw deliveries as one columnar dataset per base file name."""
+    wh = Warehouse(spark, fresh_root(spark, "bronze"))
+    L.bronze_job(Study.of(spark, base_dir), wh)
+    return wh.read("bronze").select("file_name", "layout", "ano_text", "municipio", "classe", "jobs_text")
+
+
+def silver_layer_build(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build the dimensions and the conformed establishments; rows per table."""
+    wh = Warehouse(spark, fresh_root(spark, "silver"))
+    return L._counts(spark, L.silver_job(Study.of(spark, base_dir), wh))
+
+
+def dimension_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the checked dimensions, parents first; rows loaded per table."""
+    wh = Warehouse(spark, fresh_root(spark, "dimensions"))
+    return L._counts(spark, L.dimension_load(Study.of(spark, base_dir), wh))
+
+
+def gold_layer_build(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load dimensions, write the six facts and serving tables; the facts written."""
+    wh = Warehouse(spark, fresh_root(spark, "gold"))
+    return L.gold_job(Study.of(spark, base_dir), wh)
+
+
+def serving_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rebuild the six serving tables from stored facts; rows per table."""
+    st = Study.of(spark, base_dir)
+    wh = Warehouse(spark, fresh_root(spark, "serving"))
+    L.write_facts(st, wh, st.quotients(Q.GRAINS))
+    return L._counts(spark, L.serving_refresh(st, wh))
+
+
+def full_rebuild(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bronze, silver and gold from the raw deliveries; rows per table written."""
+    wh = Warehouse(spark, fresh_root(spark, "rebuild"))
+    return L._counts(spark, L.full_rebuild(Study.of(spark, base_dir), wh))

@@ -19,6 +19,7 @@ from regiolq.operators import deliveries as D
 from regiolq.operators import dimensions as DIM
 from regiolq.operators import enrich as E
 from regiolq.operators import quotient as Q
+from regiolq.operators import serving as S
 from regiolq.sizing import bounded_broadcast
 from regiolq.sources.tables import Tables
 
@@ -40,6 +41,7 @@ class Study:
         self.tables = Tables(spark, base_dir)
         self._chains: dict[str, DataFrame] = {}
         self._benchmarks: dict[tuple[int, str], DataFrame] = {}
+        self._labels: dict[str, DataFrame] = {}
 
     @classmethod
     def of(cls, spark: SparkSession, base_dir: str) -> "Study":
@@ -103,6 +105,13 @@ class Study:
             self._chains[level] = bounded_broadcast(c, MAX_DIMENSION_ROWS, f"{level} chain")
         return self._chains[level]
 
+    def sector_labels(self, sector_level: str) -> DataFrame:
+        """Distinct label rows of a sector level, persisted and broadcast."""
+        if sector_level not in self._labels:
+            lab = S.sector_labels(self.industry, sector_level).persist()
+            self._labels[sector_level] = bounded_broadcast(lab, MAX_DIMENSION_ROWS, "sector labels")
+        return self._labels[sector_level]
+
     @cached_property
     def municipality_keys(self) -> DataFrame:
         return self.chain("muni").select("id_municipio", "id_microrregiao", "id_mesorregiao", "id_uf")
@@ -156,6 +165,11 @@ class Study:
     def facts(self) -> dict[tuple[str, str], DataFrame]:
         return {grain: self.fact(*grain) for grain in Q.GRAINS}
 
+    def view(self, geo_level: str, sector_level: str, fact: DataFrame | None = None) -> DataFrame:
+        """The serving table of a grain (of ``fact`` when given)."""
+        f = self.fact(geo_level, sector_level) if fact is None else fact
+        return S.label_fact(f, self.chain(geo_level), self.sector_labels(sector_level), geo_level, sector_level)
+
 
 def with_grain_tags(df: DataFrame, geo_level: str, sector_level: str) -> DataFrame:
     return df.select(F.lit(geo_level).alias("nivel_geo"), F.lit(sector_level).alias("nivel_setor"), "*")

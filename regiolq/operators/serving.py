@@ -52,6 +52,12 @@ def serving_view(
     ``quotient.fact``)."""
     chain = bounded_broadcast(region_chain(geo, geo_level), MAX_LOOKUP_ROWS, f"{geo_level} chain")
     labels = bounded_broadcast(sector_labels(industry, sector_level), MAX_LOOKUP_ROWS, "sector labels")
+    return label_fact(fact, chain, labels, geo_level, sector_level)
+
+
+def label_fact(fact: DataFrame, chain: DataFrame, labels: DataFrame, geo_level: str, sector_level: str) -> DataFrame:
+    """Join a fact with its (already checked, broadcast) region chain and
+    sector labels."""
     region = GEO_COLUMNS[geo_level][1]
     nac, est = f"indice_{geo_level}_nac", f"indice_{geo_level}_est"
     f = fact.select(
