@@ -152,8 +152,14 @@ class Study:
 
     # -- facts ------------------------------------------------------------
     def quotients(self, grains: list[tuple[str, str]], cells: DataFrame | None = None, measure: str = "n"):
-        cells = self.cells if cells is None else cells
-        return Q.quotients(cells, grains, measure, self.checked_benchmark(cells, measure))
+        """Quotients of ``grains`` over ``cells`` (default: all current rows)
+        with a size-checked, broadcast benchmark."""
+        if cells is None:
+            return Q.quotients(self.cells, grains, measure, self.checked_benchmark(self.cells, measure))
+        if measure == "w":
+            return Q.quotients(cells, grains, measure, self.checked_benchmark(cells, measure))
+        bench = Q.benchmark(cells, list(Q.SECTOR_LEVELS), measure).persist()
+        return Q.quotients(cells, grains, measure, bounded_broadcast(bench, MAX_BENCHMARK_ROWS, "benchmark"))
 
     def fact(self, geo_level: str, sector_level: str) -> DataFrame:
         return Q.as_fact(self.quotients([(geo_level, sector_level)]), geo_level, sector_level)

@@ -45,21 +45,31 @@ def drop_sentinel(rows: DataFrame, column: str = T.TXT_CLASSE) -> DataFrame:
     return rows.where(~F.col(column).eqNullSafe(F.lit(CLASS_SENTINEL)))
 
 
-def conform_txt(rows: DataFrame) -> DataFrame:
-    """Semicolon layout -> file_name, ano, id_municipio, classe, empregos."""
+def _file_year(rows: DataFrame) -> F.Column:
+    """The year in the file name: taken from the delivery manifest when the
+    rows carry it, else parsed from the name."""
+    return F.col("ano_arquivo") if "ano_arquivo" in rows.columns else year_from_filename("file_name")
+
+
+def conform_txt(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Semicolon layout -> file_name, ano, id_municipio, classe, empregos
+    (and the ``keep`` columns)."""
     return drop_sentinel(rows).select(
+        *keep,
         "file_name",
-        year_from_filename("file_name").alias("ano"),
+        _file_year(rows).alias("ano"),
         F.trim(T.TXT_MUNICIPIO).alias("id_municipio"),
         zero_pad_code(F.trim(T.TXT_CLASSE)).alias("classe"),
         parse_count(T.TXT_JOBS).alias("empregos"),
     )
 
 
-def conform_csv(rows: DataFrame, repair_tag: str = FLOAT_SUFFIX_TAG) -> DataFrame:
-    """Comma layout -> file_name, ano, id_municipio, classe, empregos."""
+def conform_csv(rows: DataFrame, repair_tag: str = FLOAT_SUFFIX_TAG, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Comma layout -> file_name, ano, id_municipio, classe, empregos (and
+    the ``keep`` columns)."""
     classe = float_suffix_repair(F.trim(T.CSV_CLASSE), "file_name", repair_tag)
     return rows.select(
+        *keep,
         "file_name",
         F.trim(T.CSV_ANO).try_cast("int").alias("ano"),
         code_prefix(F.trim(T.CSV_MUNICIPIO)).alias("id_municipio"),
@@ -74,7 +84,7 @@ def annotate_txt(rows: DataFrame) -> DataFrame:
     classe_bruta, sentinela."""
     return rows.select(
         "file_name",
-        year_from_filename("file_name").alias("ano"),
+        _file_year(rows).alias("ano"),
         F.trim(T.TXT_MUNICIPIO).alias("id_municipio"),
         zero_pad_code(F.trim(T.TXT_CLASSE)).alias("classe"),
         F.col(T.TXT_MUNICIPIO).alias("municipio_bruto"),

@@ -58,7 +58,9 @@ def current_deliveries(manifest: DataFrame) -> DataFrame:
     The result is persisted: it is tiny, and the size check and every later
     join read the same copy.
     """
-    cur = manifest.where("vigente").select("source_path", "delivered_at", "file_name", "layout").persist()
+    cur = manifest.where("vigente").select(
+        "source_path", "delivered_at", "file_name", F.col("ano").alias("ano_arquivo"), "layout"
+    ).persist()
     return bounded_broadcast(cur, MAX_DELIVERIES, "delivery manifest")
 
 
@@ -70,15 +72,19 @@ def superseded_deliveries(manifest: DataFrame, earliest: bool = True) -> DataFra
     chosen = manifest.withColumn("_pick", pick("delivered_at").over(w)).where(
         F.col("delivered_at") == F.col("_pick")
     )
-    cur = chosen.select("source_path", "delivered_at", "file_name", "layout").persist()
+    cur = chosen.select(
+        "source_path", "delivered_at", "file_name", F.col("ano").alias("ano_arquivo"), "layout"
+    ).persist()
     return bounded_broadcast(cur, MAX_DELIVERIES, "delivery manifest")
 
 
 def rows_of(raw: DataFrame, deliveries: DataFrame, layout: str) -> DataFrame:
-    """Rows of ``raw`` that belong to ``deliveries``, with their ``file_name``.
+    """Rows of ``raw`` that belong to ``deliveries``, with their
+    ``file_name`` and ``ano_arquivo`` (the year in the file name).
 
-    An equi-join on the raw (source_path, delivered_at) columns, so no per-row
-    string work is needed to find the delivery.
+    An equi-join on the raw (source_path, delivered_at) columns against the
+    broadcast manifest, so the file attributes are computed once per
+    delivery instead of once per row.
     """
     d = deliveries.where(F.col("layout") == layout).drop("layout")
     return raw.join(d, ["source_path", "delivered_at"], "inner")

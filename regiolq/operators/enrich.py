@@ -90,3 +90,9 @@ ESTABLISHMENT_CONFORM_SQL = with_enriched("SELECT ano, id_municipio, classe FROM
 CELL_COUNTS_SQL = with_enriched(
     "SELECT ano, id_uf, id_municipio, classe, count(*) AS n FROM enriched GROUP BY ano, id_uf, id_municipio, classe"
 )
+
+# Conformed rows with the file each came from.
+STREAMED_ROWS_SQL = with_enriched("SELECT file_name, ano, id_municipio, classe FROM conformed")
+
+# Enriched rows per year and state.
+YEAR_STATE_COUNTS_SQL = with_enriched("SELECT ano, id_uf, count(*) AS n FROM enriched GROUP BY ano, id_uf")

@@ -218,7 +218,8 @@ def delivery_set(study: Study, deliveries: DataFrame) -> DataFrame:
     """(ano, source_path, delivered_at) of the given deliveries, the year
     taken from the file name."""
     m = study.manifest.select("source_path", "delivered_at", "ano")
-    return m.join(deliveries.select("source_path", "delivered_at"), ["source_path", "delivered_at"])
+    d = deliveries.select("source_path", "delivered_at")
+    return m.join(d, ["source_path", "delivered_at"]).select("ano", "source_path", "delivered_at")
 
 
 def affected_years(study: Study, wh: Warehouse, deliveries: DataFrame) -> list[int]:
@@ -257,3 +258,25 @@ def refresh_years(study: Study, wh: Warehouse, deliveries: DataFrame | None = No
     wh.replace(delivery_set(study, d), DELIVERY_LOG)
     cells.unpersist()
     return years
+
+
+# Reference SQL (DuckDB dialect): the bronze rows.
+def _bronze_sql() -> str:
+    from regiolq.operators.deliveries import DELIVERIES_CTE
+
+    return (
+        "WITH"
+        + DELIVERIES_CTE
+        + """
+SELECT c.file_name, 'txt' AS layout, CAST(NULL AS VARCHAR) AS ano_text, t.municipio, t.cnae_classe AS classe,
+       t.qtd_vinculos_ativos AS jobs_text
+FROM estb_txt t JOIN current_deliveries c USING (source_path, delivered_at)
+WHERE c.layout = 'txt' AND t.cnae_classe IS DISTINCT FROM '000-1'
+UNION ALL
+SELECT c.file_name, 'csv', t.ano, t.id_municipio, t.cnae_2, t.quantidade_vinculos_ativos
+FROM estb_csv t JOIN current_deliveries c USING (source_path, delivered_at)
+WHERE c.layout = 'csv'"""
+    )
+
+
+BRONZE_ROWS_SQL = _bronze_sql()
