@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 
 from regiolq.model import Study
 from regiolq.operators import analytics as A
+from regiolq.operators import complexity as CX
 from regiolq.operators import deliveries as D
 from regiolq.operators import dimensions as DIM
 from regiolq.operators import quality as QA
 from regiolq.operators import quotient as Q
 from regiolq.operators import serving as S
+from regiolq.operators import profiles as PR
+from regiolq.operators import similarity as SIM
 from regiolq.operators import sketches as SK
 from regiolq.plans import layers as L
 from regiolq.plans.warehouse import Warehouse, fresh_root
@@ -331,3 +334,25 @@ def full_rebuild(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bronze, silver and gold from the raw deliveries; rows per table written."""
     wh = Warehouse(spark, fresh_root(spark, "rebuild"))
     return L._counts(spark, L.full_rebuild(Study.of(spark, base_dir), wh))
+
+
+# -- structure of the economy ---------------------------------------------------------
+def peer_regions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five microregions with the most similar section mix, per microregion and year."""
+    return SIM.peer_regions(Study.of(spark, base_dir).cells)
+
+
+def economic_complexity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Economic complexity index of municipalities per year."""
+    return CX.economic_complexity(Study.of(spark, base_dir).fact("muni", "divisao"))
+
+
+def region_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clusters of municipalities with similar section quotient profiles."""
+    st = Study.of(spark, base_dir)
+    return PR.region_clusters(A.lq_section_matrix(st.fact("muni", "secao"), st.industry))
+
+
+def specialization_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Next year's national section quotient of each municipality, from its linear trend."""
+    return PR.specialization_forecast(Study.of(spark, base_dir).fact("muni", "secao"))
