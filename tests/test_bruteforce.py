@@ -156,14 +156,29 @@ def test_redelivery_impact_only_in_redelivered_years(spark):
     assert ((changed.nac_antigo != changed.nac_novo) | (changed.est_antigo != changed.est_novo)).all()
 
 
-def test_sampled_estimate_is_close_for_large_cells(spark):
-    d = data_dir("sf0.01")
+def test_sampled_estimate_is_the_quotient_of_the_sample(spark):
+    from regiolq.model import Study
+    from regiolq.operators import sketches
+
+    d = data_dir(SCALE)
+    st = Study.of(spark, d)
     est = catalog.sampled_lq_estimate(spark, d).toPandas()
-    full = catalog.lq_section_municipality(spark, d).toPandas()
-    j = est.merge(full, on=["ano", "id_municipio", "secao"], suffixes=("_s", ""))
-    big = j[j.n_amostra >= 30]
-    assert len(big) > 0
-    assert (big.indice_muni_nac_s - big.indice_muni_nac).abs().median() < 0.2
+    rows = sketches.sample_rows(st.conformed, 0.1, 7).join(st.municipality_keys, "id_municipio").join(
+        st.industry_keys, "classe").toPandas()
+    assert 0.05 * st.conformed.count() < len(rows) < 0.15 * st.conformed.count()
+    c = rows.groupby(["ano", "id_uf", "id_municipio", "secao"]).size().rename("n").reset_index()
+    c["n_r"] = c.groupby(["ano", "id_municipio"]).n.transform("sum")
+    c["n_s"] = c.groupby(["ano", "secao"]).n.transform("sum")
+    c["n_all"] = c.groupby("ano").n.transform("sum")
+    c["n_us"] = c.groupby(["ano", "id_uf", "secao"]).n.transform("sum")
+    c["n_u"] = c.groupby(["ano", "id_uf"]).n.transform("sum")
+    share = c.n / c.n_r
+    c["nac"] = np.round((share / (c.n_s / c.n_all)) * 1000) / 1000
+    c["est"] = np.round((share / (c.n_us / c.n_u)) * 1000) / 1000
+    j = est.merge(c, on=["ano", "id_municipio", "secao"])
+    assert len(j) == len(est) == len(c)
+    assert (j.n_amostra == j.n).all()
+    assert np.allclose(j.indice_muni_nac, j.nac) and np.allclose(j.indice_muni_est, j.est)
 
 
 def test_clusters_assign_every_municipality_year(spark, facts):
