@@ -123,7 +123,7 @@ def lq_all_levels(spark: SparkSession, base_dir: str) -> DataFrame:
 def lq_weighted(spark: SparkSession, base_dir: str) -> DataFrame:
     """Section quotients per municipality counting active jobs, not rows."""
     st = Study.of(spark, base_dir)
-    lq = st.quotients([("muni", "secao")], st.weighted_cells, measure="w")
+    lq = st.quotients([("muni", "secao")], st.cells, measure="w")
     return Q.as_fact(lq, "muni", "secao")
 
 
@@ -222,15 +222,22 @@ def surrogate_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def lq_consistency_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deviation of each grain and year from the quotient laws, before rounding."""
-    return A.consistency_check(Study.of(spark, base_dir).quotients(Q.GRAINS))
+    return A.consistency_check(Study.of(spark, base_dir).quotient_table)
 
 
 def redelivery_impact(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fact cells changed by corrected deliveries: earliest versus latest delivery."""
     st = Study.of(spark, base_dir)
-    old_cells = st.cells_of(st.conformed_with_file(D.superseded_deliveries(st.manifest, earliest=True)))
-    old = Q.all_levels(old_cells)
-    return A.fact_differences(old, st.all_levels)
+    # Quotients never mix years, so only years with a corrected delivery can
+    # differ; both sides are computed for those years alone.
+    years = [r["ano"] for r in st.manifest.where(~F.col("vigente")).select("ano").distinct().collect()]
+    in_years = F.col("ano_arquivo").isin(years) | (F.col("layout") == "csv")
+    earliest = D.superseded_deliveries(st.manifest, earliest=True).where(in_years)
+    old_rows = st.conformed_with_file(earliest).where(F.col("ano").isin(years))
+    new_rows = st.conformed_with_file(st.current.where(in_years)).where(F.col("ano").isin(years))
+    old = Q.all_levels(st.cells_of(old_rows))
+    new = Q.all_levels(st.cells_of(new_rows))
+    return A.fact_differences(old, new)
 
 
 # -- data quality -------------------------------------------------------------
@@ -326,7 +333,7 @@ def serving_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rebuild the six serving tables from stored facts; rows per table."""
     st = Study.of(spark, base_dir)
     wh = Warehouse(spark, fresh_root(spark, "serving"))
-    L.write_facts(st, wh, st.quotients(Q.GRAINS))
+    L.write_facts(st, wh, st.quotient_table)
     return L._counts(spark, L.serving_refresh(st, wh))
 
 

@@ -131,15 +131,15 @@ class Study:
 
     @cached_property
     def cells(self) -> DataFrame:
-        """Counts per (year, municipality, class) with the hierarchy; persisted
-        because every fact and rollup reads them, so the raw rows are scanned
-        once per session."""
-        return self.cells_of(self.conformed).persist()
+        """Rows ``n`` and active jobs ``w`` per (year, municipality, class)
+        with the hierarchy; persisted because every fact and rollup reads
+        them, so the raw rows are scanned once per session."""
+        return self.cells_of(self.conformed, weight="empregos").persist()
 
-    @cached_property
+    @property
     def weighted_cells(self) -> DataFrame:
-        """As ``cells``, with ``w`` the sum of active jobs."""
-        return self.cells_of(self.conformed, weight="empregos").persist()
+        """The cells, whose ``w`` is the sum of active jobs."""
+        return self.cells
 
     def checked_benchmark(self, cells: DataFrame, measure: str = "n") -> DataFrame:
         """The quotient benchmark of ``cells``, persisted, size-checked and
@@ -156,17 +156,24 @@ class Study:
         with a size-checked, broadcast benchmark."""
         if cells is None:
             return Q.quotients(self.cells, grains, measure, self.checked_benchmark(self.cells, measure))
-        if measure == "w":
+        if cells is self.cells:
             return Q.quotients(cells, grains, measure, self.checked_benchmark(cells, measure))
         bench = Q.benchmark(cells, list(Q.SECTOR_LEVELS), measure).persist()
         return Q.quotients(cells, grains, measure, bounded_broadcast(bench, MAX_BENCHMARK_ROWS, "benchmark"))
 
+    @cached_property
+    def quotient_table(self) -> DataFrame:
+        """The six grains with their sums, persisted: computing all six in one
+        pass costs little more than one grain, and every fact, view and report
+        of the session reads them."""
+        return self.quotients(Q.GRAINS).persist()
+
     def fact(self, geo_level: str, sector_level: str) -> DataFrame:
-        return Q.as_fact(self.quotients([(geo_level, sector_level)]), geo_level, sector_level)
+        return Q.as_fact(self.quotient_table, geo_level, sector_level)
 
-    @cached_property
+    @property
     def all_levels(self) -> DataFrame:
-        return self.quotients(Q.GRAINS).select(*Q.GRAIN_KEYS, "indice_nac", "indice_est")
+        return self.quotient_table.select(*Q.GRAIN_KEYS, "indice_nac", "indice_est")
 
     def facts(self) -> dict[tuple[str, str], DataFrame]:
         return {grain: self.fact(*grain) for grain in Q.GRAINS}

@@ -20,7 +20,7 @@ from regiolq.operators import quality as QA
 from regiolq.operators import quotient as Q
 from regiolq.operators import serving as S
 from regiolq.operators.conform import drop_sentinel
-from regiolq.plans.warehouse import Warehouse
+from regiolq.plans.warehouse import Warehouse, run_concurrently
 from regiolq.sources import tables as T
 from regiolq.sources.text_files import file_layout
 
@@ -128,13 +128,18 @@ def dimension_load(study: Study, wh: Warehouse) -> dict[str, int]:
 
 def write_facts(study: Study, wh: Warehouse, lq: DataFrame) -> dict[str, int]:
     """Write the six fact tables (partitioned by year) from one quotient table."""
-    counts = {}
-    lq = lq.persist()  # six writes read one computation
-    for grain in Q.GRAINS:
+    cached = lq.is_cached
+    if not cached:
+        lq = lq.persist()  # six writes read one computation
+
+    def write(grain):
         name = Q.FACT_TABLES[grain]
         wh.replace_years(Q.as_fact(lq, *grain), name)
-        counts[name] = wh.read(name).count()
-    lq.unpersist()
+        return wh.read(name).count()
+
+    counts = run_concurrently({Q.FACT_TABLES[g]: (lambda g=g: write(g)) for g in Q.GRAINS})
+    if not cached:
+        lq.unpersist()
     return counts
 
 
@@ -144,12 +149,15 @@ def serving_refresh(study: Study, wh: Warehouse, years: list[int] | None = None)
     With ``years`` only those year partitions are rebuilt; otherwise each
     table is replaced whole. Rows are sorted within each year by state and
     region so lookups skip row groups."""
-    counts = {}
-    for grain, name in S.VIEW_TABLES.items():
+    # Resolve the shared lookups once, before the concurrent writes.
+    chains = {g: study.chain(g) for g in S.GEO_COLUMNS}
+    labels = {s: study.sector_labels(s) for s in S.SECTOR_COLUMNS}
+
+    def rebuild(grain, name):
         fact = wh.read(Q.FACT_TABLES[grain])
         if years is not None:
             fact = fact.where(F.col("ano").isin(years))
-        view = S.label_fact(fact, study.chain(grain[0]), study.sector_labels(grain[1]), *grain)
+        view = S.label_fact(fact, chains[grain[0]], labels[grain[1]], *grain)
         region = S.GEO_COLUMNS[grain[0]][1]
         if years is None:
             # A full rebuild replaces the whole table, years gone included.
@@ -162,8 +170,9 @@ def serving_refresh(study: Study, wh: Warehouse, years: list[int] | None = None)
             )
         else:
             wh.replace_years(view, name, sort_by=["id_uf", region])
-        counts[name] = wh.read(name).count()
-    return counts
+        return wh.read(name).count()
+
+    return run_concurrently({name: (lambda g=g, n=name: rebuild(g, n)) for g, name in S.VIEW_TABLES.items()})
 
 
 def gold_job(study: Study, wh: Warehouse) -> DataFrame:
@@ -172,7 +181,7 @@ def gold_job(study: Study, wh: Warehouse) -> DataFrame:
     ``all_levels`` form."""
     dimension_load(study, wh)
     QA.warn_losses(QA.join_loss_audit(study.conformed, study.municipality_keys, study.industry_keys))
-    write_facts(study, wh, study.quotients(Q.GRAINS))
+    write_facts(study, wh, study.quotient_table)
     serving_refresh(study, wh)
     return read_all_levels(wh)
 
@@ -205,7 +214,7 @@ def full_rebuild(study: Study, wh: Warehouse) -> dict[str, int]:
     counts.update(silver_job(study, wh))
     check_keys(study)
     QA.warn_losses(QA.join_loss_audit(study.conformed, study.municipality_keys, study.industry_keys))
-    counts.update(write_facts(study, wh, study.quotients(Q.GRAINS)))
+    counts.update(write_facts(study, wh, study.quotient_table))
     counts.update(serving_refresh(study, wh))
     return counts
 
