@@ -67,19 +67,17 @@ def lq_section_matrix(fact_sec_muni: DataFrame, industry: DataFrame) -> DataFram
     section number of the industry dimension to the national quotient, 0.0
     where the cell has no row.
 
-    The section list is a few dozen numbers; it is attached by broadcast as
-    one array, so no municipality x section cross product is formed.
+    The section numbers (a few dozen, bounded by the industry dimension) are
+    read once and written into the plan as a literal array, so no
+    municipality x section product is formed.
     """
-    sections = F.broadcast(
-        industry.agg(F.array_sort(F.collect_set(F.col("secao").cast("int"))).alias("secoes"))
-    )
+    numbers = sorted(r[0] for r in industry.select(F.col("secao").cast("int")).distinct().collect())
+    secoes = F.array(*[F.lit(n) for n in numbers]) if numbers else F.array().cast("array<int>")
     present = fact_sec_muni.groupBy("ano", "id_municipio").agg(
         F.map_from_entries(F.collect_list(F.struct(F.col("secao").cast("int"), "indice_muni_nac"))).alias("m")
     )
-    filled = F.map_from_arrays(
-        F.col("secoes"), F.transform("secoes", lambda s: F.coalesce(F.col("m")[s], F.lit(0.0)))
-    )
-    return present.crossJoin(sections).select("ano", "id_municipio", filled.alias("indices"))
+    filled = F.map_from_arrays(secoes, F.transform(secoes, lambda s: F.coalesce(F.col("m")[s], F.lit(0.0))))
+    return present.select("ano", "id_municipio", filled.alias("indices"))
 
 
 def top_specializations(fact_sec_muni: DataFrame, k: int = 5) -> DataFrame:
@@ -117,11 +115,10 @@ def emerging_specializations(fact_div_muni: DataFrame) -> DataFrame:
     ano, id_municipio, divisao, lq."""
     spec = fact_div_muni.where(F.col("indice_muni_nac") > 1)
     before = spec.select((F.col("ano") + 1).alias("ano"), "id_municipio", "divisao")
-    first_year = fact_div_muni.agg(F.min("ano").alias("_first"))
+    first_year = fact_div_muni.agg(F.min("ano")).collect()[0][0]
     return (
-        spec.join(before, ["ano", "id_municipio", "divisao"], "left_anti")
-        .crossJoin(F.broadcast(first_year))
-        .where(F.col("ano") > F.col("_first"))
+        spec.where(F.col("ano") > F.lit(first_year))
+        .join(before, ["ano", "id_municipio", "divisao"], "left_anti")
         .select("ano", "id_municipio", "divisao", F.col("indice_muni_nac").alias("lq"))
     )
 
