@@ -127,11 +127,14 @@ def persistent_specializations(fact_sec_muni: DataFrame) -> DataFrame:
     """Municipality-section pairs specialized nationally in every year the
     municipality has any fact row: id_municipio, secao, anos, lq_minimo, lq_medio."""
     years = fact_sec_muni.groupBy("id_municipio").agg(F.countDistinct("ano").alias("anos"))
+    # Quotients are whole thousandths, so their sum is taken exactly as an
+    # integer: the mean does not depend on the order rows are added in.
+    thousandths = F.rint(F.col("indice_muni_nac") * 1000).cast("long")
     pairs = fact_sec_muni.groupBy("id_municipio", "secao").agg(
         F.count(F.lit(1)).alias("_k"),
         F.min("indice_muni_nac").alias("lq_minimo"),
-        F.avg("indice_muni_nac").alias("lq_medio"),
-    )
+        F.sum(thousandths).alias("_sum"),
+    ).withColumn("lq_medio", F.col("_sum").cast("double") / (F.col("_k") * F.lit(1000.0)))
     return (
         pairs.join(years, "id_municipio")
         .where((F.col("_k") == F.col("anos")) & (F.col("lq_minimo") > 1))
@@ -303,7 +306,8 @@ WHERE c.indice_muni_nac > 1 AND c.ano > (SELECT min(ano) FROM fdm)
 
 PERSISTENT_SPECIALIZATIONS_SQL = _with_facts(
     """SELECT f.id_municipio, f.secao, CAST(y.anos AS INTEGER) AS anos, min(f.indice_muni_nac) AS lq_minimo,
-       avg(f.indice_muni_nac) AS lq_medio
+       CAST(sum(CAST(round_even(f.indice_muni_nac * 1000, 0) AS BIGINT)) AS DOUBLE) / (count(*) * 1000.0)
+           AS lq_medio
 FROM fsm f JOIN (SELECT id_municipio, count(DISTINCT ano) AS anos FROM fsm GROUP BY id_municipio) y
   USING (id_municipio)
 GROUP BY f.id_municipio, f.secao, y.anos
