@@ -363,3 +363,8 @@ def region_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
 def specialization_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Next year's national section quotient of each municipality, from its linear trend."""
     return PR.specialization_forecast(Study.of(spark, base_dir).fact("muni", "secao"))
+
+
+def sector_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Herfindahl index and dissimilarity from the national mix, per municipality and year."""
+    return A.sector_concentration(Study.of(spark, base_dir).cells)

@@ -355,3 +355,30 @@ SURROGATE_IDS_SQL = _all_levels_prefix(
        row_number() OVER (PARTITION BY nivel_geo, nivel_setor ORDER BY ano, id_regiao, setor) AS id
 FROM lq"""
 )
+
+
+def sector_concentration(cells: DataFrame) -> DataFrame:
+    """How concentrated and how unusual each municipality's economy is, per
+    year: ano, id_municipio, n, secoes, hhi, krugman.
+
+    ``hhi`` is the Herfindahl index of its section shares (1 when one
+    section holds every establishment). ``krugman`` is the dissimilarity
+    sum_s |share(r, s) - share(s)| from the national section mix (0 for the
+    national mix, at most 2). Sections absent from the municipality add
+    their national share; that is folded into
+    1 + sum over present sections of (|share(r,s) - share(s)| - share(s)),
+    so no municipality x section product is formed.
+    """
+    r = cells.groupBy("ano", "id_municipio", "secao").agg(F.sum("n").alias("n_rs"))
+    r = r.withColumn("n_r", F.sum("n_rs").over(Window.partitionBy("ano", "id_municipio")))
+    nat = cells.groupBy("ano", "secao").agg(F.sum("n").alias("n_s"))
+    nat = nat.withColumn("n_all", F.sum("n_s").over(Window.partitionBy("ano")))
+    j = r.join(nat, ["ano", "secao"])
+    sh_r = F.col("n_rs") / F.col("n_r")
+    sh_s = F.col("n_s") / F.col("n_all")
+    return j.groupBy("ano", "id_municipio").agg(
+        F.first("n_r").alias("n"),
+        F.count(F.lit(1)).alias("secoes"),
+        F.sum(sh_r * sh_r).alias("hhi"),
+        (F.lit(1.0) + F.sum(F.abs(sh_r - sh_s) - sh_s)).alias("krugman"),
+    )

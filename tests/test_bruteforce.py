@@ -188,3 +188,17 @@ def test_clusters_assign_every_municipality_year(spark, facts):
     assert got.cluster.between(0, 7).all()
     assert (got.distancia >= 0).all()
     assert isinstance(got, pd.DataFrame)
+
+
+def test_sector_concentration_matches_dense_shares(spark, facts):
+    e = facts["enriched"]
+    got = catalog.sector_concentration(spark, data_dir(SCALE)).toPandas().set_index(["ano", "id_municipio"])
+    for ano, g in e.groupby("ano"):
+        table = g.groupby(["id_municipio", "secao"]).size().unstack(fill_value=0)
+        share = table.div(table.sum(axis=1), axis=0)
+        nat = table.sum(axis=0) / table.to_numpy().sum()
+        for m in table.index:
+            row = got.loc[(ano, m)]
+            assert row.n == table.loc[m].sum() and row.secoes == (table.loc[m] > 0).sum()
+            assert abs(row.hhi - (share.loc[m] ** 2).sum()) < 1e-12
+            assert abs(row.krugman - (share.loc[m] - nat).abs().sum()) < 1e-12
