@@ -103,7 +103,8 @@ def clean_quotient(numerator: Column, denominator: Column) -> Column:
 def parse_count(c: Column | str) -> Column:
     """A count written as text, with an optional '.0' suffix, as a long;
     null or unreadable text counts as 0."""
-    t = F.regexp_replace(F.trim(_col(c)), r"\.0$", "")
+    t = F.trim(_col(c))
+    t = F.when(t.endswith(".0"), F.substring(t, F.lit(1), F.length(t) - 2)).otherwise(t)
     return F.coalesce(t.try_cast("long"), F.lit(0).cast("long"))
 
 

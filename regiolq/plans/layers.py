@@ -162,9 +162,12 @@ def serving_refresh(study: Study, wh: Warehouse, years: list[int] | None = None)
         if years is None:
             # A full rebuild replaces the whole table, years gone included.
             view = view.repartition("ano").sortWithinPartitions("ano", "id_uf", region)
+            label = S.GEO_COLUMNS[grain[0]][0]
             (
                 view.write.mode("overwrite")
                 .option("partitionOverwriteMode", "static")
+                # Lookups by region name test a bloom filter before reading.
+                .option(f"parquet.bloom.filter.enabled#{label}", "true")
                 .partitionBy("ano")
                 .parquet(wh.path(name))
             )

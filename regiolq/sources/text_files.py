@@ -89,3 +89,14 @@ def read_delivery_files(spark: SparkSession, paths: list[str]) -> dict[str, Data
             u = u.unionByName(p, allowMissingColumns=True)
         out[layout] = u
     return out
+
+
+def read_dictionary_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A comma-separated UTF-8 dictionary (industry classes or a geographic
+    level) with a header, every column as text, plus ``line_no``: an
+    increasing number in file order, so "the first line of a key wins" can
+    be decided after a parallel read."""
+    df = spark.read.options(header=True, inferSchema=False, encoding="UTF-8").csv(path)
+    # Ids grow with the partition index and with the position inside a
+    # partition; the partitions of one file follow its byte offsets.
+    return df.withColumn("line_no", F.monotonically_increasing_id())
