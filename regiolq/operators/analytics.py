@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from regiolq.functions.codes import lq_label, round_half_even
 from regiolq.operators.quotient import GRAIN_KEYS
+from regiolq.sizing import bounded_broadcast
 
 
 def establishment_growth(cells: DataFrame) -> DataFrame:
@@ -212,7 +213,7 @@ def surrogate_ids(all_lq: DataFrame) -> DataFrame:
     )
     return (
         all_lq.withColumn("_i", within)
-        .join(F.broadcast(offsets), part)
+        .join(bounded_broadcast(offsets.persist(), 1_000_000, "year offsets"), part)
         .select(*GRAIN_KEYS, (F.coalesce("_offset", F.lit(0)) + F.col("_i")).cast("long").alias("id"))
     )
 

@@ -32,9 +32,14 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regiolq.sizing import bounded_broadcast
+
 # Eigenvalues closer than this are treated as repeated.
 EIGEN_TOLERANCE = 1e-9
 
+# Most (year, division) rows broadcast back onto the municipalities.
+MAX_EIGEN_ROWS = 1_000_000
+
 # Division numbers are two-digit codes.
 MAX_DIVISION = 99
 
@@ -86,10 +91,10 @@ def economic_complexity(fact_div_muni: DataFrame) -> DataFrame:
     """ano, id_municipio, diversidade, eci."""
     cells = specialization_matrix(fact_div_muni).persist()
     b = division_matrix(cells)
-    y = b.groupBy("ano").applyInPandas(_second_eigenvector, "ano int, divisao int, y double")
+    y = b.groupBy("ano").applyInPandas(_second_eigenvector, "ano int, divisao int, y double").persist()
     # years x divisions rows: bounded by the industry dimension.
     x = (
-        cells.join(F.broadcast(y), ["ano", "divisao"])
+        cells.join(bounded_broadcast(y, MAX_EIGEN_ROWS, "division eigenvectors"), ["ano", "divisao"])
         .groupBy("ano", "id_municipio", "k_c")
         .agg((F.sum("y") / F.col("k_c")).alias("x"))
     )
@@ -99,7 +104,7 @@ def economic_complexity(fact_div_muni: DataFrame) -> DataFrame:
         F.corr("x", F.col("k_c").cast("double")).alias("_r"),
     )
     sign = F.when(F.col("_r") < 0, F.lit(-1.0)).otherwise(F.lit(1.0))
-    return x.join(F.broadcast(stats), "ano").select(
+    return x.join(bounded_broadcast(stats.persist(), MAX_EIGEN_ROWS, "year statistics"), "ano").select(
         F.col("ano").cast("int").alias("ano"),
         "id_municipio",
         F.col("k_c").cast("long").alias("diversidade"),

@@ -17,6 +17,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regiolq.functions.codes import strip_leading_zeros, zero_pad_code
+from regiolq.sizing import bounded_broadcast
+
+# Most rows a dimension piece may hold and still be broadcast.
+MAX_DIMENSION_ROWS = 2_000_000
 
 # Years the warehouse year dimension covers.
 FIRST_YEAR = 2007
@@ -103,14 +107,14 @@ def region_chain(geo: Geography, level: str) -> DataFrame:
     Columns (muni level): id_municipio, municipio, id_microrregiao,
     microrregiao, id_mesorregiao, mesorregiao, id_uf, uf.
     """
-    chain = geo.mesorregiao.join(F.broadcast(geo.uf), "id_uf")
+    chain = geo.mesorregiao.join(bounded_broadcast(geo.uf, MAX_DIMENSION_ROWS, "states"), "id_uf")
     if level == "meso":
         return chain
-    chain = geo.microrregiao.join(F.broadcast(chain), "id_mesorregiao")
+    chain = geo.microrregiao.join(bounded_broadcast(chain, MAX_DIMENSION_ROWS, "mesoregions"), "id_mesorregiao")
     if level == "micro":
         return chain
     muni = geo.municipio.withColumnRenamed("nome", "municipio")
-    return muni.join(F.broadcast(chain), "id_microrregiao")
+    return muni.join(bounded_broadcast(chain, MAX_DIMENSION_ROWS, "microregions"), "id_microrregiao")
 
 
 def industry_dimension(dictionary: DataFrame) -> DataFrame:
@@ -143,7 +147,8 @@ def industry_dimension(dictionary: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("secao", F.dense_rank().over(Window.orderBy("descricao_secao")).cast("int"))
     )
-    return kept.join(F.broadcast(labels), "descricao_secao", "left").select(
+    labels = bounded_broadcast(labels, MAX_DIMENSION_ROWS, "section labels")
+    return kept.join(labels, "descricao_secao", "left").select(
         "classe",
         "divisao",
         "descricao_divisao",

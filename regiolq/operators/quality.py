@@ -16,9 +16,13 @@ from pyspark.sql import functions as F
 from regiolq.functions.codes import CLASS_SENTINEL, round_half_away
 from regiolq.operators.dimensions import Geography
 from regiolq.operators.quotient import REGION_LEVELS
+from regiolq.sizing import bounded_broadcast
 
 log = logging.getLogger(__name__)
 
+# Most parent keys a lookup may hold and still be broadcast.
+MAX_KEYS = 2_000_000
+
 
 def primary_key_check(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     """Null or repeated keys: tabela, chave, ocorrencias.
@@ -51,7 +55,7 @@ def dimension_keys(geo: Geography, industry: DataFrame) -> dict[str, tuple[DataF
 def orphans(child: DataFrame, name: str, own_key: Column, parent_key: str, parent: DataFrame,
             parent_col: str) -> DataFrame:
     """Child rows whose non-null parent key has no parent row."""
-    p = F.broadcast(parent.select(F.col(parent_col).alias(parent_key)).distinct())
+    p = bounded_broadcast(parent.select(F.col(parent_col).alias(parent_key)).distinct(), MAX_KEYS, name)
     return (
         child.where(F.col(parent_key).isNotNull())
         .join(p, parent_key, "left_anti")
@@ -122,7 +126,9 @@ def rejected_rows(
     ``raw_conformed`` carries file_name, ano, id_municipio, classe (conformed,
     sentinel rows kept), municipio_bruto, classe_bruta and ``sentinela``.
     """
-    known = F.broadcast(municipio.select("id_municipio", F.lit(True).alias("_known")).distinct())
+    known = bounded_broadcast(
+        municipio.select("id_municipio", F.lit(True).alias("_known")).distinct(), MAX_KEYS, "municipalities"
+    )
     chained = municipality_keys.select("id_municipio", F.lit(True).alias("_chain"))
     classes = industry_keys.select("classe", F.lit(True).alias("_cls"))
     j = raw_conformed.join(known, "id_municipio", "left").join(chained, "id_municipio", "left").join(

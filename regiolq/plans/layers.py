@@ -261,6 +261,7 @@ def refresh_years(study: Study, wh: Warehouse, deliveries: DataFrame | None = No
     if not years:
         return []
     files = delivery_set(study, d).where(F.col("ano").isin(years)).select("source_path", "delivered_at")
+    # A subset of the size-checked current deliveries.
     touched = F.broadcast(d.join(files, ["source_path", "delivered_at"], "left_semi"))
     conformed = study.conformed_with_file(touched).where(F.col("ano").isin(years))
     wh.replace_years(conformed.select("ano", "id_municipio", "classe"), "establishments", bounded=False)
