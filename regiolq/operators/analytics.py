@@ -252,7 +252,7 @@ def fact_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) for the reports, over the enriched rows and
+# Equivalent DuckDB SQL for the reports, over the enriched rows and
 # the fact statements of the quotient module.
 def _facts_prefix() -> str:
     from regiolq.operators.quotient import fact_select

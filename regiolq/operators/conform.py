@@ -136,7 +136,7 @@ def pad_sql(expr: str) -> str:
     )
 
 
-# Reference SQL (DuckDB dialect): the current rows of both layouts,
+# Equivalent DuckDB SQL: the current rows of both layouts,
 # conformed. Follows the deliveries CTE.
 CONFORMED_CTE = (
     r"""
@@ -173,7 +173,7 @@ conformed AS (
 )"""
 )
 
-# Reference SQL (DuckDB dialect): counted raw rows, sentinel rows included,
+# Equivalent DuckDB SQL: counted raw rows, sentinel rows included,
 # with conformed codes and raw texts. Follows the conformed CTE.
 ANNOTATED_CTE = (
     r"""

@@ -90,7 +90,7 @@ def rows_of(raw: DataFrame, deliveries: DataFrame, layout: str) -> DataFrame:
     return raw.join(d, ["source_path", "delivered_at"], "inner")
 
 
-# Reference SQL (DuckDB dialect) over the raw tables: the deliveries and
+# Equivalent DuckDB SQL over the raw tables: the deliveries and
 # which of them count. Used by the tests to check the Spark plan.
 DELIVERIES_CTE = r"""
 deliveries AS (

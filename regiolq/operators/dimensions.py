@@ -207,7 +207,7 @@ def year_dimension(spark: SparkSession, first: int = FIRST_YEAR, last: int = LAS
     )
 
 
-# Reference SQL (DuckDB dialect) for the dimensions.
+# Equivalent DuckDB SQL for the dimensions.
 GEOGRAPHY_CTE = r"""
 dim_uf AS (SELECT CAST(id_uf AS VARCHAR) AS id_uf, nome AS uf FROM geo_uf),
 dim_mesorregiao AS (

@@ -56,7 +56,7 @@ def enriched_cells(
     return counts.join(chain, "id_municipio").join(industry, "classe").select(*cols)
 
 
-# Reference SQL (DuckDB dialect): the enriched rows. Follows the deliveries,
+# Equivalent DuckDB SQL: the enriched rows. Follows the deliveries,
 # conformed, geography and industry CTEs.
 ENRICHED_CTE = r"""
 enriched AS (
@@ -69,7 +69,7 @@ enriched AS (
 
 
 def with_enriched(select: str, extra_ctes: str = "") -> str:
-    """A full reference query: every shared CTE (and ``extra_ctes``), then
+    """A full DuckDB query: every shared CTE (and ``extra_ctes``), then
     ``select``."""
     from regiolq.operators.conform import CONFORMED_CTE
     from regiolq.operators.deliveries import DELIVERIES_CTE

@@ -175,7 +175,7 @@ def raw_code_profile(rows: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) for the checks.
+# Equivalent DuckDB SQL for the checks.
 def _sql(select: str, extra: str = "") -> str:
     from regiolq.operators.conform import ANNOTATED_CTE
     from regiolq.operators.enrich import with_enriched

@@ -202,7 +202,7 @@ def state_share(cells: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect): the quotients written with plain window
+# Equivalent DuckDB SQL: the quotients written with plain window
 # sums over the enriched rows, an independent statement of the definition.
 _SECTOR_SQL = {"secao": "secao", "divisao": "TRY_CAST(divisao AS INTEGER)"}
 

@@ -67,7 +67,7 @@ def label_fact(fact: DataFrame, chain: DataFrame, labels: DataFrame, geo_level:
     return out.select("ano", *GEO_COLUMNS[geo_level], *SECTOR_COLUMNS[sector_level], nac, est)
 
 
-# Reference SQL (DuckDB dialect) for the serving tables.
+# Equivalent DuckDB SQL for the serving tables.
 def view_sql(geo_level: str, sector_level: str) -> str:
     from regiolq.operators.enrich import with_enriched
     from regiolq.operators.quotient import REGION_LEVELS, fact_select

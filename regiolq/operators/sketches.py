@@ -56,7 +56,7 @@ def sample_rows(conformed: DataFrame, fraction: float, seed: int) -> DataFrame:
     return conformed.sample(withReplacement=False, fraction=fraction, seed=seed)
 
 
-# Reference SQL (DuckDB dialect) for the exact heavy-hitter report.
+# Equivalent DuckDB SQL for the exact heavy-hitter report.
 def _heavy_hitters_sql() -> str:
     from regiolq.operators.enrich import with_enriched
 

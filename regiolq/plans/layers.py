@@ -273,7 +273,7 @@ def refresh_years(study: Study, wh: Warehouse, deliveries: DataFrame | None = No
     return years
 
 
-# Reference SQL (DuckDB dialect): the bronze rows.
+# Equivalent DuckDB SQL: the bronze rows.
 def _bronze_sql() -> str:
     from regiolq.operators.deliveries import DELIVERIES_CTE
 

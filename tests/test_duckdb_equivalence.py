@@ -53,6 +53,6 @@ CASES = {
 
 @pytest.mark.parametrize("scale", ["odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, name, scale):
+def test_query_matches_duckdb_sql(spark, name, scale):
     df = getattr(catalog, name)(spark, data_dir(scale))
     assert_same_rows(df, duck(scale), CASES[name])
