@@ -234,9 +234,8 @@ def redelivery_impact(spark: SparkSession, base_dir: str) -> DataFrame:
     in_years = F.col("ano_arquivo").isin(years) | (F.col("layout") == "csv")
     earliest = D.superseded_deliveries(st.manifest, earliest=True).where(in_years)
     old_rows = st.conformed_with_file(earliest).where(F.col("ano").isin(years))
-    new_rows = st.conformed_with_file(st.current.where(in_years)).where(F.col("ano").isin(years))
     old = Q.all_levels(st.cells_of(old_rows))
-    new = Q.all_levels(st.cells_of(new_rows))
+    new = st.all_levels.where(F.col("ano").isin(years))
     return A.fact_differences(old, new)
 
 
