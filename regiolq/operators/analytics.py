@@ -383,3 +383,23 @@ def sector_concentration(cells: DataFrame) -> DataFrame:
         F.sum(sh_r * sh_r).alias("hhi"),
         (F.lit(1.0) + F.sum(F.abs(sh_r - sh_s) - sh_s)).alias("krugman"),
     )
+
+
+def _redelivery_sql() -> str:
+    from regiolq.operators.enrich import with_enriched
+    from regiolq.operators.quotient import all_levels_select
+
+    new = with_enriched(all_levels_select())
+    # The same chain with the earliest delivery of every file counted instead.
+    old = new.replace(
+        "delivered_at = max(delivered_at) OVER (PARTITION BY file_name)",
+        "delivered_at = min(delivered_at) OVER (PARTITION BY file_name)",
+    )
+    keys = "nivel_geo, nivel_setor, ano, id_regiao, setor"
+    return f"""SELECT {keys}, o.indice_nac AS nac_antigo, o.indice_est AS est_antigo,
+       n.indice_nac AS nac_novo, n.indice_est AS est_novo
+FROM ({old}) o FULL OUTER JOIN ({new}) n USING ({keys})
+WHERE NOT (o.indice_nac IS NOT DISTINCT FROM n.indice_nac AND o.indice_est IS NOT DISTINCT FROM n.indice_est)"""
+
+
+REDELIVERY_IMPACT_SQL = _redelivery_sql()

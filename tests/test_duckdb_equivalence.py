@@ -36,6 +36,7 @@ CASES = {
     "diversity_ubiquity": analytics.DIVERSITY_UBIQUITY_SQL,
     "lq_classification": analytics.LQ_CLASSIFICATION_SQL,
     "surrogate_ids": analytics.SURROGATE_IDS_SQL,
+    "redelivery_impact": analytics.REDELIVERY_IMPACT_SQL,
     "primary_key_check": quality.PRIMARY_KEY_CHECK_SQL,
     "foreign_key_check": quality.FOREIGN_KEY_CHECK_SQL,
     "join_loss_audit": quality.JOIN_LOSS_AUDIT_SQL,
