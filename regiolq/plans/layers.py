@@ -102,6 +102,10 @@ def silver_job(study: Study, wh: Warehouse) -> dict[str, int]:
     est = study.conformed.select("ano", "id_municipio", "classe")
     wh.replace_years(est, "establishments", bounded=False)
     counts["establishments"] = wh.read("establishments").count()
+    # Rows that will not reach the facts, with their reason, beside the silver rows.
+    rejected = QA.rejected_rows(study.annotated, study.geography.municipio, study.municipality_keys,
+                                study.industry_keys)
+    wh.replace_years(rejected, "rejected_rows", bounded=False)
     return counts
 
 
@@ -234,13 +238,27 @@ def delivery_set(study: Study, deliveries: DataFrame) -> DataFrame:
     return m.join(d, ["source_path", "delivered_at"]).select("ano", "source_path", "delivered_at")
 
 
+def dimensions_changed(study: Study, wh: Warehouse) -> bool:
+    """True when a stored dimension differs from the one built now (for
+    instance a new section label renumbers the sections): every fact year
+    then has to be rebuilt. The dimensions are small, so the comparison is
+    two bounded set differences per table."""
+    for name, df in dimension_tables(study).items():
+        if not wh.exists(name):
+            return True
+        stored = wh.read(name).select(*df.columns)
+        if not df.exceptAll(stored).isEmpty() or not stored.exceptAll(df).isEmpty():
+            return True
+    return False
+
+
 def affected_years(study: Study, wh: Warehouse, deliveries: DataFrame) -> list[int]:
     """Years whose set of deliveries differs from the one recorded by the
-    last run (every year, on an empty warehouse). The delivery sets hold one
-    row per delivered file, so only the short list of years reaches the
-    driver."""
+    last run (every year, on an empty warehouse or after a dimension
+    change). The delivery sets hold one row per delivered file, so only the
+    short list of years reaches the driver."""
     now = delivery_set(study, deliveries)
-    if not wh.exists(DELIVERY_LOG):
+    if not wh.exists(DELIVERY_LOG) or dimensions_changed(study, wh):
         return sorted(r["ano"] for r in now.select("ano").distinct().collect())
     before = wh.read(DELIVERY_LOG).select("ano", "source_path", "delivered_at")
     diff = now.exceptAll(before).unionByName(before.exceptAll(now))
@@ -260,6 +278,9 @@ def refresh_years(study: Study, wh: Warehouse, deliveries: DataFrame | None = No
     years = affected_years(study, wh, d)
     if not years:
         return []
+    if dimensions_changed(study, wh):
+        for name, df in dimension_tables(study).items():
+            wh.replace(df, name)
     files = delivery_set(study, d).where(F.col("ano").isin(years)).select("source_path", "delivered_at")
     # A subset of the size-checked current deliveries.
     touched = F.broadcast(d.join(files, ["source_path", "delivered_at"], "left_semi"))

@@ -91,3 +91,25 @@ def test_bronze_keeps_current_deliveries_only(spark):
     st = Study.of(spark, d)
     assert bronze.count() == st.conformed.count()
     assert bronze.where(F.col("layout") == "txt").where(F.col("classe") == "000-1").count() == 0
+
+
+def test_refresh_rebuilds_every_year_when_sections_change(spark, scratch_dir):
+    st = Study.of(spark, data_dir("sf0.001"))
+    wh = Warehouse(spark, scratch_dir)
+    L.silver_job(st, wh)
+    L.refresh_years(st, wh)
+    assert L.refresh_years(st, wh) == []
+    # Pretend the stored industry dimension numbered one section differently.
+    stored = wh.read("dim_cnae")
+    wh.replace(stored.withColumn("secao", F.when(F.col("secao") == 1, 99).otherwise(F.col("secao"))), "dim_cnae_old")
+    wh.replace(wh.read("dim_cnae_old"), "dim_cnae")
+    all_years = sorted(r["ano"] for r in st.manifest.select("ano").distinct().collect())
+    assert L.refresh_years(st, wh) == all_years
+    assert L.refresh_years(st, wh) == []
+
+
+def test_silver_writes_rejected_rows_beside_establishments(spark, scratch_dir):
+    st = Study.of(spark, data_dir("sf0.001"))
+    wh = Warehouse(spark, scratch_dir)
+    L.silver_job(st, wh)
+    assert wh.read("rejected_rows").count() == catalog.rejected_rows_report(spark, data_dir("sf0.001")).count()
