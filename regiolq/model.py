@@ -49,9 +49,10 @@ class Study:
         (manifest, dimensions) are built, checked and cached once per session.
         The delivered tables are read-only inputs, so sharing is safe."""
         key = (id(spark), base_dir)
-        if key not in _STUDIES:
-            _STUDIES[key] = cls(spark, base_dir)
-        return _STUDIES[key]
+        st = _STUDIES.get(key)
+        if st is None or st.spark is not spark or spark.sparkContext._jsc is None:
+            st = _STUDIES[key] = cls(spark, base_dir)
+        return st
 
     # -- deliveries -------------------------------------------------------
     def raw_layouts(self) -> dict[str, DataFrame]:
