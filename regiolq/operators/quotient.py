@@ -119,7 +119,18 @@ def quotients(
     )
     if bench is None:
         bench = benchmark(cells, sorted({s for _, s in grains}), measure)
-    q = g.join(bench, ["nivel_setor", "ano", "id_uf", "setor"])
+    # Null-safe on the year, as the windows are: an unreadable year stays one
+    # group of its own instead of vanishing from the join.
+    b = bench.select([F.col(c).alias(f"_b_{c}") for c in bench.columns])
+    on = (
+        (F.col("nivel_setor") == F.col("_b_nivel_setor"))
+        & F.col("ano").eqNullSafe(F.col("_b_ano"))
+        & (F.col("id_uf") == F.col("_b_id_uf"))
+        & (F.col("setor") == F.col("_b_setor"))
+    )
+    q = g.join(b, on).select(
+        *g.columns, *[F.col(f"_b_{c}").alias(c) for c in ("w_us", "w_u", "w_s", "w_all")]
+    )
     share = F.try_divide(_d("w_rs"), _d("w_r"))
     return q.select(
         "nivel_geo",
