@@ -18,7 +18,6 @@ from regiolq.operators import deliveries as D
 from regiolq.operators import dimensions as DIM
 from regiolq.operators import quality as QA
 from regiolq.operators import quotient as Q
-from regiolq.operators import serving as S
 from regiolq.operators import profiles as PR
 from regiolq.operators import similarity as SIM
 from regiolq.operators import sketches as SK

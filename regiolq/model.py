@@ -54,6 +54,18 @@ class Study:
             st = _STUDIES[key] = cls(spark, base_dir)
         return st
 
+    def release(self) -> None:
+        """Drop every cached table of this study (for long-lived sessions)."""
+        for name in ("industry", "cells", "quotient_table"):
+            df = self.__dict__.pop(name, None)
+            if df is not None:
+                df.unpersist()
+        for cache in (self._chains, self._labels, self._benchmarks):
+            for df in cache.values():
+                df.unpersist()
+            cache.clear()
+        _STUDIES.pop((id(self.spark), self.base_dir), None)
+
     # -- deliveries -------------------------------------------------------
     def raw_layouts(self) -> dict[str, DataFrame]:
         return {"txt": self.tables.estb_txt, "csv": self.tables.estb_csv}
