@@ -20,6 +20,7 @@ import unicodedata
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 # Reader options of each layout, keyed by file extension.
 LAYOUT_OPTIONS = {
@@ -77,7 +78,9 @@ def read_delivery_files(spark: SparkSession, paths: list[str]) -> dict[str, Data
             groups.setdefault(tuple(header), []).append(f)
         parts = []
         for header, group in groups.items():
-            df = spark.read.options(header=True, inferSchema=False, **opts).csv(group)
+            # Declared schema: every column of this header as text.
+            schema = StructType([StructField(h, StringType()) for h in header])
+            df = spark.read.options(header=True, **opts).schema(schema).csv(group)
             df = df.select(
                 F.col("_metadata.file_path").alias("source_path"),
                 F.col("_metadata.file_modification_time").alias("delivered_at"),
