@@ -34,10 +34,21 @@ _STUDIES: dict[tuple[int, str], "Study"] = {}
 
 
 class Study:
-    def __init__(self, spark: SparkSession, base_dir: str, repair_tag: str = C.FLOAT_SUFFIX_TAG):
+    def __init__(
+        self,
+        spark: SparkSession,
+        base_dir: str,
+        repair_tag: str = C.FLOAT_SUFFIX_TAG,
+        raw: dict[str, DataFrame] | None = None,
+    ):
+        """``raw`` replaces the delivered establishment tables, e.g. with the
+        layouts read from raw text files by
+        ``regiolq.sources.text_files.read_delivery_files``; the dimensions
+        still come from ``base_dir``."""
         self.spark = spark
         self.base_dir = base_dir
         self.repair_tag = repair_tag
+        self.raw = raw
         self.tables = Tables(spark, base_dir)
         self._chains: dict[str, DataFrame] = {}
         self._benchmarks: dict[tuple[int, str], DataFrame] = {}
@@ -68,6 +79,8 @@ class Study:
 
     # -- deliveries -------------------------------------------------------
     def raw_layouts(self) -> dict[str, DataFrame]:
+        if self.raw is not None:
+            return self.raw
         return {"txt": self.tables.estb_txt, "csv": self.tables.estb_csv}
 
     @cached_property

@@ -169,3 +169,28 @@ def test_weighted_equals_count_when_every_row_has_one_job(spark, golden_dir):
 def test_quotient_laws(spark, golden_dir):
     for r in catalog.lq_consistency_check(spark, golden_dir).collect():
         assert r["max_desvio_share"] < 1e-9 and r["max_desvio_media"] < 1e-9
+
+
+def test_raw_text_files_give_the_golden_facts(spark, golden_dir):
+    from regiolq.model import Study
+    from regiolq.sources.text_files import read_delivery_files
+
+    # The golden deliveries written as raw files (made up for the test).
+    raw_dir = tempfile.mkdtemp(prefix="regiolq-raw-")
+    txt = os.path.join(raw_dir, "ESTB2019.txt")
+    with open(txt, "w", encoding="latin-1") as f:
+        f.write("CNAE 2.0 Classe;Município;Qtd Vínculos Ativos\n")
+        for m, c, k in TXT_2019:
+            f.write(f"{c};{m};1\n" * k)
+    csv = os.path.join(raw_dir, "ESTB2021.csv")
+    with open(csv, "w", encoding="utf-8") as f:
+        f.write("ano,id_municipio,cnae_2,quantidade_vinculos_ativos\n")
+        for a, m, c in CSV_2021:
+            f.write(f"{a},{m},{c or ''},2.0\n")
+    layouts = read_delivery_files(spark, [txt, csv])
+    st = Study(spark, golden_dir, raw=layouts)
+    got = {}
+    for r in st.all_levels.collect():
+        got.setdefault(r["nivel_geo"], {}).setdefault(r["ano"], {}).setdefault(r["id_regiao"], {})[
+            (r["nivel_setor"], r["setor"])] = (r["indice_nac"], r["indice_est"])
+    assert got == EXPECTED
