@@ -130,8 +130,9 @@ def dimension_load(study: Study, wh: Warehouse) -> dict[str, int]:
     return counts
 
 
-def write_facts(study: Study, wh: Warehouse, lq: DataFrame) -> dict[str, int]:
-    """Write the six fact tables (partitioned by year) from one quotient table."""
+def write_facts(study: Study, wh: Warehouse, lq: DataFrame, count: bool = True) -> dict[str, int]:
+    """Write the six fact tables (partitioned by year) from one quotient table;
+    with ``count`` the rows of each written table are read back."""
     cached = lq.is_cached
     if not cached:
         lq = lq.persist()  # six writes read one computation
@@ -139,7 +140,7 @@ def write_facts(study: Study, wh: Warehouse, lq: DataFrame) -> dict[str, int]:
     def write(grain):
         name = Q.FACT_TABLES[grain]
         wh.replace_years(Q.as_fact(lq, *grain), name)
-        return wh.read(name).count()
+        return wh.read(name).count() if count else -1
 
     counts = run_concurrently({Q.FACT_TABLES[g]: (lambda g=g: write(g)) for g in Q.GRAINS})
     if not cached:
@@ -147,7 +148,9 @@ def write_facts(study: Study, wh: Warehouse, lq: DataFrame) -> dict[str, int]:
     return counts
 
 
-def serving_refresh(study: Study, wh: Warehouse, years: list[int] | None = None) -> dict[str, int]:
+def serving_refresh(
+    study: Study, wh: Warehouse, years: list[int] | None = None, count: bool = True
+) -> dict[str, int]:
     """Rebuild the six serving tables from the stored facts and dimensions.
 
     With ``years`` only those year partitions are rebuilt; otherwise each
@@ -177,7 +180,7 @@ def serving_refresh(study: Study, wh: Warehouse, years: list[int] | None = None)
             )
         else:
             wh.replace_years(view, name, sort_by=["id_uf", region])
-        return wh.read(name).count()
+        return wh.read(name).count() if count else -1
 
     return run_concurrently({name: (lambda g=g, n=name: rebuild(g, n)) for g, name in S.VIEW_TABLES.items()})
 
@@ -188,8 +191,8 @@ def gold_job(study: Study, wh: Warehouse) -> DataFrame:
     ``all_levels`` form."""
     dimension_load(study, wh)
     QA.warn_losses(QA.join_loss_audit(study.conformed, study.municipality_keys, study.industry_keys))
-    write_facts(study, wh, study.quotient_table)
-    serving_refresh(study, wh)
+    write_facts(study, wh, study.quotient_table, count=False)
+    serving_refresh(study, wh, count=False)
     return read_all_levels(wh)
 
 
@@ -287,8 +290,8 @@ def refresh_years(study: Study, wh: Warehouse, deliveries: DataFrame | None = No
     conformed = study.conformed_with_file(touched).where(F.col("ano").isin(years))
     wh.replace_years(conformed.select("ano", "id_municipio", "classe"), "establishments", bounded=False)
     cells = study.cells_of(wh.read("establishments").where(F.col("ano").isin(years))).persist()
-    write_facts(study, wh, study.quotients(Q.GRAINS, cells=cells))
-    serving_refresh(study, wh, years)
+    write_facts(study, wh, study.quotients(Q.GRAINS, cells=cells), count=False)
+    serving_refresh(study, wh, years, count=False)
     wh.replace(delivery_set(study, d), DELIVERY_LOG)
     cells.unpersist()
     return years
