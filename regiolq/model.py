@@ -67,7 +67,7 @@ class Study:
 
     def release(self) -> None:
         """Drop every cached table of this study (for long-lived sessions)."""
-        for name in ("industry", "cells", "quotient_table"):
+        for name in ("manifest", "industry", "cells", "quotient_table"):
             df = self.__dict__.pop(name, None)
             if df is not None:
                 df.unpersist()
@@ -85,7 +85,10 @@ class Study:
 
     @cached_property
     def manifest(self) -> DataFrame:
-        return D.delivery_manifest(self.raw_layouts())
+        """One row per delivery; persisted (it is as small as the number of
+        delivered files) so every job of the session scans the raw
+        (source_path, delivered_at) columns once."""
+        return D.delivery_manifest(self.raw_layouts()).persist()
 
     @cached_property
     def current(self) -> DataFrame:
