@@ -1,9 +1,10 @@
 """Named queries over one data folder.
 
 Each function takes ``(spark, base_dir)``, reads the delivered tables of
-``base_dir`` and returns a DataFrame without running it. They are the
-read-only face of the jobs in ``regiolq.plans``: the same operators, with
-results returned instead of written.
+``base_dir`` and returns a DataFrame. Most are lazy and write nothing; the
+layer-job queries (bronze, silver, gold, serving refresh, dimension load,
+full rebuild) run their job into a new folder under the session's shared
+scratch folder and return what it wrote.
 """
 
 from __future__ import annotations

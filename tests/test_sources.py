@@ -45,3 +45,15 @@ def test_code_forms_in_order(spark):
     ).withColumn("municipio_bruto", F.lit("110001")).withColumn("file_name", F.lit("f.txt"))
     got = {r["forma"]: r["linhas"] for r in quality.raw_code_profile(df).where("campo = 'classe'").collect()}
     assert got == {"nulo": 1, "sentinela": 1, "espacos": 1, "sufixo_decimal": 1, "digitos_5": 1, "outro": 1}
+
+
+def test_study_release_drops_cached_tables(spark):
+    from conftest import data_dir
+    from regiolq.model import Study
+
+    st = Study.of(spark, data_dir("sf0.001"))
+    assert st.cells.count() > 0 and st.cells.is_cached
+    cells = st.cells
+    st.release()
+    assert not cells.is_cached
+    assert Study.of(spark, data_dir("sf0.001")) is not st
