@@ -268,6 +268,15 @@ def affected_years(study: Study, wh: Warehouse, deliveries: DataFrame) -> list[i
     return sorted(r["ano"] for r in diff.select("ano").distinct().collect())
 
 
+def stale_years(study: Study, wh: Warehouse, deliveries: DataFrame) -> list[int]:
+    """Years the warehouse holds that no given delivery covers any more."""
+    if not wh.exists(DELIVERY_LOG):
+        return []
+    now = delivery_set(study, deliveries).select("ano").distinct()
+    before = wh.read(DELIVERY_LOG).select("ano").distinct()
+    return sorted(r["ano"] for r in before.exceptAll(now).collect())
+
+
 def refresh_years(study: Study, wh: Warehouse, deliveries: DataFrame | None = None) -> list[int]:
     """Bring the warehouse up to date with ``deliveries`` (default: the
     current ones), rewriting only the affected years of the establishments,
@@ -281,6 +290,10 @@ def refresh_years(study: Study, wh: Warehouse, deliveries: DataFrame | None = No
     years = affected_years(study, wh, d)
     if not years:
         return []
+    stale = stale_years(study, wh, d)
+    if stale:
+        # Partitions of earlier runs are left in place; the owner decides.
+        log.warning("years %s are stored but no longer delivered; their partitions were left as they are", stale)
     if dimensions_changed(study, wh):
         for name, df in dimension_tables(study).items():
             wh.replace(df, name)

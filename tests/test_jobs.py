@@ -113,3 +113,14 @@ def test_silver_writes_rejected_rows_beside_establishments(spark, scratch_dir):
     wh = Warehouse(spark, scratch_dir)
     L.silver_job(st, wh)
     assert wh.read("rejected_rows").count() == catalog.rejected_rows_report(spark, data_dir("sf0.001")).count()
+
+
+def test_refresh_reports_years_no_longer_delivered(spark, scratch_dir):
+    st = Study.of(spark, data_dir("sf0.001"))
+    wh = Warehouse(spark, scratch_dir)
+    L.silver_job(st, wh)
+    L.refresh_years(st, wh)
+    first_year = min(r["ano"] for r in st.manifest.collect())
+    fewer = st.current.where(~F.col("file_name").contains(str(first_year)))
+    assert L.stale_years(st, wh, fewer) == [first_year]
+    assert L.stale_years(st, wh, st.current) == []
