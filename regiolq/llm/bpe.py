@@ -33,9 +33,9 @@ _SPACE = r"\t-\r \x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205
 WORD_START = rf"(?=\s[^{_SPACE}])"
 
 # Distinct words whose ids a worker remembers between batches.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 300_000
 # Words handled at once; bounds a task's temporary arrays.
-SLICE_WORDS = 2_000_000
+SLICE_WORDS = 1_000_000
 
 
 def load_tokenizer(path: str):

@@ -19,6 +19,7 @@ import pyarrow as pa
 SLICE_BYTES = 4 << 20
 
 WHITE_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+LETTERS = np.isin(np.arange(256), [*range(65, 91), *range(97, 123), *range(128, 256)])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -89,12 +90,13 @@ class Words:
     rows: np.ndarray
 
 
-def find_words(text: Bytes) -> Words:
+def find_words(text: Bytes, inside: np.ndarray = ~WHITE_SPACE) -> Words:
+    """The runs of bytes for which ``inside`` holds."""
     n = len(text.data)
     if not n:
         none = np.zeros(0, np.int64)
         return Words(none, none, np.zeros(len(text) + 1, np.int64))
-    black = ~WHITE_SPACE[text.data]
+    black = inside[text.data]
     cut = np.zeros(n + 1, bool)
     cut[text.offsets] = True
     starts = black.copy()

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from regiolq.llm import bpe, secret_scan
+from regiolq.llm import bpe, language, packing, secret_scan, toxicity
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -26,3 +27,30 @@ def encode_and_decode(spark: SparkSession, base_dir: str) -> DataFrame:
 def find_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Passwords, access keys and tokens left in documents."""
     return secret_scan.secret_report(table(spark, base_dir, "documents"))
+
+
+def held_out(parts: int, part: int) -> Column:
+    """Documents kept from training: one part by a checksum of the id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part
+
+
+def identify_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of them."""
+    docs = table(spark, base_dir, "documents")
+    kept = held_out(4, 2)
+    model = language.Model.train(docs.where(~kept))
+    return language.label(docs.select("doc_id", "text"), model).select("doc_id", kept.alias("held_out"), "lang_pred", "score")
+
+
+def score_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of four fifths."""
+    docs = table(spark, base_dir, "documents").select("doc_id", "text")
+    kept = held_out(5, 0)
+    model = toxicity.Model.train(docs.where(~kept), table(spark, base_dir, "labels").where(~kept))
+    return toxicity.score(docs, model).select("doc_id", kept.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def pack_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents packed into sequences of 1024 tokens, similar ones together."""
+    pieces = packing.pack(table(spark, base_dir, "documents"), byte_bpe())
+    return pieces.withColumn("token_ids", F.crc32("token_ids")).withColumnRenamed("token_ids", "ids_crc32")
