@@ -114,27 +114,34 @@ def with_column(batch: pa.RecordBatch, first: int, n: int, drop: str, name: str,
     return pa.RecordBatch.from_arrays([*(part.column(c) for c in keep), values], [*keep, name])
 
 
-def encode(docs: DataFrame, tokenizer_path: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
-    """Add the token ids of each whole text as little-endian unsigned 32-bit
-    integers in a binary column."""
+def with_words(docs: DataFrame, tokenizer_path: str, text: str = "text") -> DataFrame:
+    """Add the words of each text as ``_words``, which ``encode_batches`` takes."""
     special = [t.content for t in load_tokenizer(tokenizer_path).get_added_tokens_decoder().values()]
-    words = docs.drop(ids).withColumn("_words", split_words(F.col(text), special))
+    return docs.withColumn("_words", split_words(F.col(text), special))
+
+
+def encode_batches(batches: Iterator[pa.RecordBatch], tokenizer_path: str, ids: str = "token_ids") -> Iterator[pa.RecordBatch]:
+    """Replace ``_words`` by the ids of the text that they make up."""
+    table = WordTable(tokenizer_path)
+    for batch in batches:
+        column = batch.column("_words")
+        ends, first = column.offsets.to_numpy(), 0
+        while first < len(column):
+            last = max(first + 1, int(np.searchsorted(ends, ends[first] + SLICE_WORDS, "right")) - 1)
+            found = column.values.slice(ends[first], ends[last] - ends[first]).dictionary_encode()
+            coded = table.encode(found.dictionary).take(found.indices)
+            cuts = coded.offsets.to_numpy()[ends[first : last + 1] - ends[first]] - coded.offsets[0].as_py()
+            yield with_column(batch, first, last - first, "_words", ids, binary_column(coded.flatten().to_numpy(), cuts * 4))
+            first = last
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = WordTable(tokenizer_path)
-        for batch in batches:
-            column = batch.column("_words")
-            ends, first = column.offsets.to_numpy(), 0
-            while first < len(column):
-                last = max(first + 1, int(np.searchsorted(ends, ends[first] + SLICE_WORDS, "right")) - 1)
-                found = column.values.slice(ends[first], ends[last] - ends[first]).dictionary_encode()
-                coded = table.encode(found.dictionary).take(found.indices)
-                cuts = coded.offsets.to_numpy()[ends[first : last + 1] - ends[first]] - coded.offsets[0].as_py()
-                yield with_column(batch, first, last - first, "_words", ids, binary_column(coded.flatten().to_numpy(), cuts * 4))
-                first = last
 
-    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.drop(ids).schema)
-    return words.mapInArrow(run, f"{kept}, `{ids}` binary")
+def encode(docs: DataFrame, tokenizer_path: str, text: str = "text", ids: str = "token_ids", keep_text: bool = True) -> DataFrame:
+    """Add the token ids of each whole text as little-endian unsigned 32-bit
+    integers in a binary column."""
+    words = with_words(docs.drop(ids), tokenizer_path, text)
+    words = words if keep_text else words.drop(text)
+    kept = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in words.drop("_words").schema)
+    return words.mapInArrow(lambda batches: encode_batches(batches, tokenizer_path, ids), f"{kept}`{ids}` binary")
 
 
 def pieces(tokenizer_path: str) -> pa.Array:
@@ -183,7 +190,7 @@ def decode(coded: DataFrame, tokenizer_path: str, ids: str = "token_ids", text:
 
 def round_trip_digests(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Per document the number of tokens and digests of ids and decoded text."""
-    coded = encode(docs.select("doc_id", "text"), tokenizer_path).drop("text")
+    coded = encode(docs.select("doc_id", "text"), tokenizer_path, keep_text=False)
     coded = coded.withColumns({"n_tokens": F.octet_length("token_ids").cast("long") / 4, "ids_sha256": F.sha2("token_ids", 256)})
     return decode(coded, tokenizer_path).select(
         "doc_id", F.col("n_tokens").cast("long"), "ids_sha256", F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256")

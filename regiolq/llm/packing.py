@@ -62,30 +62,36 @@ def token_directions(n: int) -> np.ndarray:
     return ((code >> np.uint64(40)).astype(np.float32) / (1 << 23) - 1).reshape(n, DIMENSIONS)
 
 
-def curve_keys(coded: DataFrame, vocabulary: int) -> DataFrame:
-    """Add ``curve_key`` to documents with the binary column ``token_ids``."""
+def on_curve(docs: DataFrame, tokenizer_path: str, starts: np.ndarray) -> DataFrame:
+    """The documents' token ids, places on the curve, and the first and last
+    of the stretches beginning at ``starts`` that the place belongs to."""
+    vocabulary = bpe.load_tokenizer(tokenizer_path).get_vocab_size()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         directions = token_directions(vocabulary)
-        for batch in batches:
+        for batch in bpe.encode_batches(batches, tokenizer_path):
             means = np.zeros((batch.num_rows, DIMENSIONS))
             for i, ids in enumerate(batch.column("token_ids")):
                 ids = np.frombuffer(ids.as_buffer(), np.uint32)
                 if len(ids):
-                    means[i] = directions[ids].mean(axis=0) * min(1.0, len(ids) / 32)
+                    means[i] = directions.take(ids, axis=0).sum(axis=0) / max(len(ids), 32)
             cells = np.clip((means + 0.5) * (1 << BITS), 0, (1 << BITS) - 1)
-            yield batch.append_column("curve_key", pa.array(hilbert_key(cells)))
+            keys = hilbert_key(cells)
+            batch = batch.append_column("curve_key", pa.array(keys))
+            for name, side in (("first", "left"), ("last", "right")):
+                batch = batch.append_column(name, pa.array(np.searchsorted(starts, keys, side)))
+            yield batch
 
-    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in coded.schema)
-    return coded.mapInArrow(run, f"{kept}, curve_key long")
+    words = bpe.with_words(docs, tokenizer_path).drop("text")
+    return words.mapInArrow(run, "doc_id long, token_ids binary, curve_key long, first long, last long")
 
 
-def _stretches(docs: DataFrame, tokenizer_path: str, vocabulary: int) -> np.ndarray:
+def _stretches(docs: DataFrame, tokenizer_path: str) -> np.ndarray:
     """Keys at which the stretches begin, from a sample of documents."""
     some = docs.sample(min(1.0, SAMPLED_DOCUMENTS / max(1, docs.count())), seed=1)
-    keys = curve_keys(bpe.encode(some, tokenizer_path).select("token_ids"), vocabulary).select("curve_key").toArrow()
+    keys = on_curve(some, tokenizer_path, np.zeros(0, np.int64)).select("curve_key").toArrow()["curve_key"].to_numpy()
     parts = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return np.quantile(keys["curve_key"].to_numpy(), np.arange(1, parts) / parts, method="lower") if len(keys) else np.zeros(0, np.int64)
+    return np.quantile(keys, np.arange(1, parts) / parts, method="lower") if len(keys) else keys
 
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary"
@@ -97,24 +103,11 @@ def pack(docs: DataFrame, tokenizer_path: str, length: int = 1024, end_token: in
     little-endian unsigned 32-bit integers. Each document ends with
     ``end_token``. Sequences are full, or as long as a power of two."""
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    vocabulary = bpe.load_tokenizer(tokenizer_path).get_vocab_size()
-    starts = _stretches(docs, tokenizer_path, vocabulary)
-    end = np.array([end_token], np.uint32).tobytes()
-
+    placed = on_curve(docs, tokenizer_path, _stretches(docs, tokenizer_path))
     # Documents with equal keys may fill several stretches: the id picks one.
-    first, last = (F.lit(0), F.lit(0)) if not len(starts) else (F.col("first"), F.col("last"))
-    placed = curve_keys(bpe.encode(docs, tokenizer_path).select("doc_id", "token_ids"), vocabulary)
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = batch.column("curve_key").to_numpy()
-            for name, side in (("first", "left"), ("last", "right")):
-                batch = batch.append_column(name, pa.array(np.searchsorted(starts, keys, side)))
-            yield batch
-
-    if len(starts):
-        placed = placed.mapInArrow(place, "doc_id long, token_ids binary, curve_key long, first long, last long")
-    placed = placed.withColumn("stretch", first + F.pmod(F.xxhash64("doc_id"), last - first + 1)).select("stretch", "curve_key", "doc_id", "token_ids")
+    stretch = F.col("first") + F.pmod(F.xxhash64("doc_id"), F.col("last") - F.col("first") + 1)
+    placed = placed.select(stretch.alias("stretch"), "curve_key", "doc_id", "token_ids")
+    end = np.array([end_token], np.uint32).tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence, full, unfinished = TaskContext.get().partitionId() << 40, [], []

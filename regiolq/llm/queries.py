@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regiolq.llm import bpe, language, packing, secret_scan, toxicity
+from regiolq.llm import bpe, language, near_copies, packing, secret_scan, toxicity
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -54,3 +54,8 @@ def pack_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents packed into sequences of 1024 tokens, similar ones together."""
     pieces = packing.pack(table(spark, base_dir, "documents"), byte_bpe())
     return pieces.withColumn("token_ids", F.crc32("token_ids")).withColumnRenamed("token_ids", "ids_crc32")
+
+
+def group_near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents that share at least 85 % of their three-word shingles."""
+    return near_copies.group_near_copies(table(spark, base_dir, "documents"), width=3, percent=85)
