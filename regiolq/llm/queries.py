@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regiolq.llm import bpe, language, near_copies, packing, secret_scan, toxicity
+from regiolq.llm import bpe, cover_tree, language, near_copies, packing, secret_scan, toxicity
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -59,3 +59,8 @@ def pack_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def group_near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents that share at least 85 % of their three-word shingles."""
     return near_copies.group_near_copies(table(spark, base_dir, "documents"), width=3, percent=85)
+
+
+def link_similar_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Embeddings with a cosine of at least 0.95, whatever their labels."""
+    return cover_tree.link_similar(table(spark, base_dir, "embeddings"), cosine=0.95)
