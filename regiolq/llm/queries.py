@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regiolq.llm import bpe, cover_tree, language, near_copies, packing, secret_scan, toxicity
+from regiolq.llm import bpe, cover_tree, language, near_copies, packing, projected_search, secret_scan, toxicity
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -64,3 +64,9 @@ def group_near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
 def link_similar_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Embeddings with a cosine of at least 0.95, whatever their labels."""
     return cover_tree.link_similar(table(spark, base_dir, "embeddings"), cosine=0.95)
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    vectors = table(spark, base_dir, "embeddings")
+    return projected_search.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
