@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regiolq.llm import bpe, cover_tree, language, near_copies, packing, projected_search, secret_scan, toxicity
+from regiolq.llm import (
+    bpe, context_tree, cover_tree, language, near_copies, packing, projected_search, secret_scan, toxicity,
+)
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -70,3 +72,8 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one."""
     vectors = table(spark, base_dir, "embeddings")
     return projected_search.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def score_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How predictable every document is, learned from six sevenths of them."""
+    return context_tree.score_documents(table(spark, base_dir, "documents"), held_out(7, 2))
