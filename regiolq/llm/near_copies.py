@@ -9,7 +9,7 @@ false candidates go before any set is read. What is left is decided on the
 full sets with whole numbers.
 
 Buckets aren't expanded into all pairs. First each set is compared with the
-smallest member of its buckets, which joins most of a group at once. Then only
+most central member of its buckets, which joins most of a group at once. Then only
 members that are still apart from the rest of their bucket are compared with
 the others there, so every link between separate groups is looked at.
 
@@ -37,7 +37,9 @@ BANDS, ROWS, SKETCH_BITS = 28, 6, 512
 # Bits of a shingle's hash; the rest numbers the documents of a batch.
 CODE_BITS = 46
 # Standard errors by which a sketch may miss before a pair is given up.
-SLACK = 5.5
+SLACK = 4.5
+# Sets from one crowd that a confirming task reads at most.
+TASK_SETS = 512
 
 _FACTORS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 _SHIFTS = mix(np.arange(1001, 1001 + BANDS * ROWS, dtype=np.uint64))
@@ -128,16 +130,38 @@ def _alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs that are similar enough by their full sets."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = full_sets(docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), width)
-    side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("codes").alias(f"c_{name}"))
-    common = F.size(F.array_intersect("c_a", "c_b"))
-    return (
-        pairs.join(side("a"), "a").join(side("b"), "b")
-        .where(common * 100 >= (F.size("c_a") + F.size("c_b") - common) * percent).select("a", "b")
-    )
+def _confirm(pairs: pa.Table, sets: pa.Table, percent: int) -> pa.Table:
+    """The pairs whose sets, both given once, are similar enough."""
+    lists = sets["codes"].combine_chunks()
+    ends, codes = lists.offsets.to_numpy(), lists.values.to_numpy()
+    ids = sets["doc_id"].to_numpy()
+    order = ids.argsort()
+    a, b = (order[np.searchsorted(ids, pairs[c].to_numpy(), sorter=order)] for c in ("a", "b"))
+    by_a = a.argsort(kind="stable")
+    starts = np.flatnonzero(np.append(True, np.diff(a[by_a]) != 0)[: len(a)])
+    similar = np.zeros(len(a), bool)
+    for rows in np.split(by_a, starts[1:]) if len(a) else ():
+        one = codes[ends[a[rows[0]]] : ends[a[rows[0]] + 1]]
+        for part in np.split(rows, range(256, len(rows), 256)):
+            sizes = ends[b[part] + 1] - ends[b[part]]
+            others = np.concatenate([codes[ends[i] : ends[i + 1]] for i in b[part]])
+            held = one[np.minimum(np.searchsorted(one, others), len(one) - 1)] == others
+            common = np.add.reduceat(held.astype(np.int64), np.cumsum(sizes) - sizes)
+            similar[part] = common * 100 >= (len(one) + sizes - common) * percent
+    return pairs.select(["a", "b"]).filter(pa.array(similar))
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame, places: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs that are similar enough by their full sets. Members of one
+    crowd have places in common, so a task reads each of its sets once,
+    however many pairs it is in."""
+    side = lambda name: places.select(F.col("doc_id").alias(name), F.col("place").alias(f"p_{name}"))
+    dealt = pairs.join(side("a"), "a").join(side("b"), "b")
+    dealt = dealt.select(F.xxhash64(F.least("p_a", "p_b"), F.greatest("p_a", "p_b")).alias("task"), "a", "b").checkpoint()
+    wanted = dealt.select((F.col("task") + 0).alias("needed_by"), F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = docs.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    sets = full_sets(texts, width).join(wanted, "doc_id")
+    return dealt.groupBy("task").cogroup(sets.groupBy("needed_by")).applyInArrow(lambda p, s: _confirm(p, s, percent), "a long, b long")
 
 
 def _labelled(sets: DataFrame, labels: DataFrame, name: str) -> DataFrame:
@@ -159,12 +183,18 @@ def group_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         .agg(F.min(F.struct("doc_id", "bands", "sketch")).alias("x")).select(*key, "x.*").checkpoint()
     )
     members = sets.select("doc_id", F.explode("bands").alias("bucket"))
-    first = members.groupBy("bucket").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
-    shared = members.join(first, "bucket").withColumnRenamed("doc_id", "b").checkpoint()
+    crowds = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    shared = members.join(crowds, "bucket").checkpoint()
+    # What a group was copied from shares most buckets with most of its members.
+    company = shared.groupBy("doc_id").agg(F.sum("n").alias("company"), F.max_by("bucket", F.struct("n", "bucket")).alias("crowd")).checkpoint()
+    parts = company.groupBy("crowd").agg(F.ceil(F.count("*") / TASK_SETS).alias("parts"))
+    places = company.join(parts, "crowd").select("doc_id", F.xxhash64("crowd", F.pmod(F.xxhash64("doc_id"), F.col("parts"))).alias("place"))
+    central = shared.join(company, "doc_id").groupBy("bucket").agg(F.max_by("doc_id", F.struct("company", "doc_id")).alias("a"))
+    shared = shared.join(central, "bucket").select("bucket", "a", F.col("doc_id").alias("b")).checkpoint()
 
     near = _alike(shared.where("a <> b").select("a", "b").distinct(), sets, percent)
-    near = near.groupBy("b").agg(F.min("a").alias("a")).select("a", "b").checkpoint()
-    links = _confirmed(near, docs, width, percent).checkpoint()
+    near = near.join(company, near["a"] == company["doc_id"]).groupBy("b").agg(F.max_by("a", F.struct("company", "a")).alias("a")).select("a", "b").checkpoint()
+    links = _confirmed(near, docs, places, width, percent).checkpoint()
 
     labels = connected_components(links)
     placed = _labelled(_labelled(shared, labels, "a"), labels, "b")
@@ -172,7 +202,7 @@ def group_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     rest = apart.join(placed.select("bucket", "b", "g_b"), "bucket").where("g_b <> g_c")
     rest = rest.select(F.least("b", "c").alias("a"), F.greatest("b", "c").alias("b")).distinct()
     rest = _alike(rest, sets, percent).join(near, ["a", "b"], "left_anti").checkpoint()
-    links = links.union(_confirmed(rest, docs, width, percent))
+    links = links.union(_confirmed(rest, docs, places, width, percent))
 
     groups = _labelled(sets.select(*key, "doc_id"), connected_components(links), "doc_id").select(*key, F.col("g_doc_id").alias("component_id"))
     found = marked.select("doc_id", *key).join(groups, key, "left")
