@@ -9,6 +9,7 @@ before they are broadcast; large ones stay lazy so Catalyst plans them whole.
 
 from __future__ import annotations
 
+import zlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,17 @@ MAX_BENCHMARK_ROWS = 5_000_000
 _STUDIES: dict[tuple[int, str], "Study"] = {}
 
 
+def delivered_files(spark: SparkSession, base_dir: str) -> list[tuple[str, int, int]]:
+    """Name, length and time of change of every file in the folder."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(base_dir)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(folder, True)
+    found = []
+    while files.hasNext():
+        f = files.next()
+        found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return sorted(found)
+
+
 class Study:
     def __init__(
         self,
@@ -49,7 +61,8 @@ class Study:
         self.base_dir = base_dir
         self.repair_tag = repair_tag
         self.raw = raw
-        self.tables = Tables(spark, base_dir)
+        self.files = delivered_files(spark, base_dir)
+        self.tables = Tables(spark, base_dir, str(zlib.crc32(repr(self.files).encode())))
         self._chains: dict[str, DataFrame] = {}
         self._benchmarks: dict[tuple[int, str], DataFrame] = {}
         self._labels: dict[str, DataFrame] = {}
@@ -58,10 +71,12 @@ class Study:
     def of(cls, spark: SparkSession, base_dir: str) -> "Study":
         """The session's shared study of ``base_dir``: its small derived tables
         (manifest, dimensions) are built, checked and cached once per session.
-        The delivered tables are read-only inputs, so sharing is safe."""
+        When a delivered file is new or has changed, a new study replaces it."""
         key = (id(spark), base_dir)
         st = _STUDIES.get(key)
-        if st is None or st.spark is not spark or spark.sparkContext._jsc is None:
+        if st is None or st.spark is not spark or st.files != delivered_files(spark, base_dir):
+            if st is not None and st.spark is spark:
+                st.release()
             st = _STUDIES[key] = cls(spark, base_dir)
         return st
 

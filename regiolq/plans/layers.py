@@ -41,9 +41,10 @@ def _counts(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
 def check_extensions(study: Study) -> None:
     """Fail, naming the file, when a delivered base name is neither .txt nor .csv."""
     names = study.manifest.select("file_name").distinct()
-    bad = names.where(~F.col("file_name").rlike(r"\.(txt|csv)$")).limit(20).collect()
-    for r in bad:
-        file_layout(r["file_name"])
+    bad = names.where(~F.col("file_name").rlike(r"\.(txt|csv)$")).agg(F.count("*").alias("n"), F.min("file_name").alias("first")).first()
+    if bad["n"]:
+        log.error("%d delivered file names are neither .txt nor .csv", bad["n"])
+        file_layout(bad["first"])
 
 
 def bronze_rows(study: Study) -> DataFrame:
@@ -69,13 +70,13 @@ def bronze_rows(study: Study) -> DataFrame:
 
 
 def bronze_job(study: Study, wh: Warehouse) -> int:
-    """Write the bronze table, one partition per base file name; a new
-    delivery of a file replaces that file's partition only."""
+    """Write the bronze table, one partition per base file name. Files that
+    are no longer delivered disappear."""
     check_extensions(study)
     rows = bronze_rows(study)
     (
         rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static")
         .partitionBy("file_name")
         .parquet(wh.path("bronze"))
     )
@@ -91,8 +92,8 @@ def dimension_tables(study: Study) -> dict[str, DataFrame]:
 
 def silver_job(study: Study, wh: Warehouse) -> dict[str, int]:
     """Dimensions with text keys, the year dimension and the conformed
-    establishments partitioned by year (only the years present are
-    replaced). Returns rows per table."""
+    establishments partitioned by year (years no longer delivered
+    disappear). Returns rows per table."""
     counts = {}
     for name, df in dimension_tables(study).items():
         wh.replace(df, name)
@@ -100,38 +101,43 @@ def silver_job(study: Study, wh: Warehouse) -> dict[str, int]:
     wh.replace(DIM.year_dimension(study.spark), "dim_ano")
     counts["dim_ano"] = wh.read("dim_ano").count()
     est = study.conformed.select("ano", "id_municipio", "classe")
-    wh.replace_years(est, "establishments", bounded=False)
+    wh.replace_years(est, "establishments", bounded=False, whole=True)
     counts["establishments"] = wh.read("establishments").count()
     # Rows that will not reach the facts, with their reason, beside the silver rows.
     rejected = QA.rejected_rows(study.annotated, study.geography.municipio, study.municipality_keys,
                                 study.industry_keys)
-    wh.replace_years(rejected, "rejected_rows", bounded=False)
+    wh.replace_years(rejected, "rejected_rows", bounded=False, whole=True)
     return counts
 
 
 # -- gold -----------------------------------------------------------------------
 def check_keys(study: Study) -> None:
     """Fail before loading when a dimension has null or repeated keys."""
-    bad = QA.primary_key_check(QA.dimension_keys(study.geography, study.industry)).limit(20).collect()
-    if bad:
-        raise KeyCheckError(f"dimension key check failed: {[tuple(r) for r in bad]}")
+    bad = QA.primary_key_check(QA.dimension_keys(study.geography, study.industry)).persist()
+    n = bad.count()
+    if n:
+        raise KeyCheckError(f"dimension key check failed for {n} keys, the first being {tuple(bad.first())}")
+    bad.unpersist()
 
 
 def dimension_load(study: Study, wh: Warehouse) -> dict[str, int]:
-    """Key checks, then the five dimensions, parents first; orphan rows are
-    reported (logged) and loaded as they are."""
+    """Key checks, then the five dimensions, parents first. Orphan rows are
+    loaded as they are and all reported in the table ``orphan_rows``."""
     check_keys(study)
-    for r in QA.foreign_key_check(study.geography, {}).limit(100).collect():
-        log.warning("orphan row in %s: %s -> %s", r["tabela"], r["chave"], r["pai"])
+    wh.replace(QA.foreign_key_check(study.geography, {}), "orphan_rows")
+    orphans = wh.read("orphan_rows").count()
+    if orphans:
+        log.warning("%d dimension rows have no parent; see the table orphan_rows", orphans)
     counts = {}
     for name, df in dimension_tables(study).items():
-        wh.append(df, name)
+        wh.replace(df, name)
         counts[name] = wh.read(name).count()
     return counts
 
 
-def write_facts(study: Study, wh: Warehouse, lq: DataFrame, count: bool = True) -> dict[str, int]:
+def write_facts(study: Study, wh: Warehouse, lq: DataFrame, count: bool = True, whole: bool = False) -> dict[str, int]:
     """Write the six fact tables (partitioned by year) from one quotient table;
+    years that it lacks stay, or go with ``whole``;
     with ``count`` the rows of each written table are read back."""
     cached = lq.is_cached
     if not cached:
@@ -139,7 +145,7 @@ def write_facts(study: Study, wh: Warehouse, lq: DataFrame, count: bool = True)
 
     def write(grain):
         name = Q.FACT_TABLES[grain]
-        wh.replace_years(Q.as_fact(lq, *grain), name)
+        wh.replace_years(Q.as_fact(lq, *grain), name, whole=whole)
         return wh.read(name).count() if count else -1
 
     counts = run_concurrently({Q.FACT_TABLES[g]: (lambda g=g: write(g)) for g in Q.GRAINS})
@@ -191,7 +197,7 @@ def gold_job(study: Study, wh: Warehouse) -> DataFrame:
     ``all_levels`` form."""
     dimension_load(study, wh)
     QA.warn_losses(QA.join_loss_audit(study.conformed, study.municipality_keys, study.industry_keys))
-    write_facts(study, wh, study.quotient_table, count=False)
+    write_facts(study, wh, study.quotient_table, count=False, whole=True)
     serving_refresh(study, wh, count=False)
     return read_all_levels(wh)
 
@@ -220,12 +226,11 @@ def full_rebuild(study: Study, wh: Warehouse) -> dict[str, int]:
     """Bronze, silver and gold in order, in one session; the first failing
     layer stops the run. Every table is replaced, so a rerun gives the same
     tables. Returns rows per table."""
-    counts = {"bronze": bronze_job(study, wh)}
-    counts.update(silver_job(study, wh))
     check_keys(study)
-    QA.warn_losses(QA.join_loss_audit(study.conformed, study.municipality_keys, study.industry_keys))
-    counts.update(write_facts(study, wh, study.quotient_table))
-    counts.update(serving_refresh(study, wh))
+    counts = {"bronze": bronze_job(study, wh), **silver_job(study, wh)}
+    gold_job(study, wh)
+    counts.update({name: wh.read(name).count() for name in (*Q.FACT_TABLES.values(), *S.VIEW_TABLES.values())})
+    wh.save_version(delivery_set(study, study.current), DELIVERY_LOG)
     return counts
 
 
@@ -261,20 +266,21 @@ def affected_years(study: Study, wh: Warehouse, deliveries: DataFrame) -> list[i
     change). The delivery sets hold one row per delivered file, so only the
     short list of years reaches the driver."""
     now = delivery_set(study, deliveries)
-    if not wh.exists(DELIVERY_LOG) or dimensions_changed(study, wh):
+    before = wh.read_version(DELIVERY_LOG)
+    if before is None or dimensions_changed(study, wh):
         return sorted(r["ano"] for r in now.select("ano").distinct().collect())
-    before = wh.read(DELIVERY_LOG).select("ano", "source_path", "delivered_at")
+    before = before.select("ano", "source_path", "delivered_at")
     diff = now.exceptAll(before).unionByName(before.exceptAll(now))
     return sorted(r["ano"] for r in diff.select("ano").distinct().collect())
 
 
 def stale_years(study: Study, wh: Warehouse, deliveries: DataFrame) -> list[int]:
     """Years the warehouse holds that no given delivery covers any more."""
-    if not wh.exists(DELIVERY_LOG):
+    before = wh.read_version(DELIVERY_LOG)
+    if before is None:
         return []
     now = delivery_set(study, deliveries).select("ano").distinct()
-    before = wh.read(DELIVERY_LOG).select("ano").distinct()
-    return sorted(r["ano"] for r in before.exceptAll(now).collect())
+    return sorted(r["ano"] for r in before.select("ano").distinct().exceptAll(now).collect())
 
 
 def refresh_years(study: Study, wh: Warehouse, deliveries: DataFrame | None = None) -> list[int]:
@@ -282,7 +288,7 @@ def refresh_years(study: Study, wh: Warehouse, deliveries: DataFrame | None = No
     current ones), rewriting only the affected years of the establishments,
     the six facts and the six serving tables.
 
-    The delivery log is written last, so a run stopped at any point is
+    Dimensions and then the delivery log are written last, so a run stopped at any point is
     simply redone by the next run: every write replaces whole year
     partitions, which never duplicates rows. Returns the refreshed years.
     """
@@ -294,9 +300,7 @@ def refresh_years(study: Study, wh: Warehouse, deliveries: DataFrame | None = No
     if stale:
         # Partitions of earlier runs are left in place; the owner decides.
         log.warning("years %s are stored but no longer delivered; their partitions were left as they are", stale)
-    if dimensions_changed(study, wh):
-        for name, df in dimension_tables(study).items():
-            wh.replace(df, name)
+    check_keys(study)
     files = delivery_set(study, d).where(F.col("ano").isin(years)).select("source_path", "delivered_at")
     # A subset of the size-checked current deliveries.
     touched = F.broadcast(d.join(files, ["source_path", "delivered_at"], "left_semi"))
@@ -305,7 +309,12 @@ def refresh_years(study: Study, wh: Warehouse, deliveries: DataFrame | None = No
     cells = study.cells_of(wh.read("establishments").where(F.col("ano").isin(years))).persist()
     write_facts(study, wh, study.quotients(Q.GRAINS, cells=cells), count=False)
     serving_refresh(study, wh, years, count=False)
-    wh.replace(delivery_set(study, d), DELIVERY_LOG)
+    # Only now: a run stopped before this still finds the old dimensions, and
+    # so rebuilds every year.
+    if dimensions_changed(study, wh):
+        for name, df in dimension_tables(study).items():
+            wh.replace(df, name)
+    wh.save_version(delivery_set(study, d), DELIVERY_LOG)
     cells.unpersist()
     return years
 

@@ -8,6 +8,7 @@ selects only the columns the job needs, so Catalyst prunes the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Table names inside a data folder.
 ESTB_TXT = "estb_txt"
@@ -47,13 +48,18 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy handles on the tables of one data folder."""
+    """Lazy handles on the tables of one data folder.
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    ``state`` names the state of the files. Spark takes equal plans for the
+    same data and would answer from what it has cached before a file arrived;
+    a condition that is always true but names the state keeps them apart."""
+
+    def __init__(self, spark: SparkSession, base_dir: str, state: str = ""):
         self.spark = spark
         self.base_dir = base_dir
+        self.state = state
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in ALL_TABLES:
-            return read_table(self.spark, self.base_dir, name)
+            return read_table(self.spark, self.base_dir, name).where(F.lit(self.state).isNotNull())
         raise AttributeError(name)

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from conftest import data_dir, duck
+from table_checks import data_dir, duck
 from regiolq import catalog
 from regiolq.operators import enrich, quotient
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, duck
+from table_checks import assert_same_rows, data_dir, duck
 from regiolq import catalog
 from regiolq.operators import analytics, deliveries, dimensions, enrich, quality, quotient, serving, sketches
 

@@ -1,11 +1,12 @@
 """Layer jobs: idempotent rebuilds, key checks, file formats, refresh."""
 
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_checks import data_dir
 from regiolq import catalog
 from regiolq.model import Study
 from regiolq.operators.deliveries import superseded_deliveries
@@ -124,3 +125,42 @@ def test_refresh_reports_years_no_longer_delivered(spark, scratch_dir):
     fewer = st.current.where(~F.col("file_name").contains(str(first_year)))
     assert L.stale_years(st, wh, fewer) == [first_year]
     assert L.stale_years(st, wh, st.current) == []
+
+
+def test_new_deliveries_are_seen_and_stopped_refresh_recovers(spark, scratch_dir):
+    """A file that arrives after the first refresh reaches the next one, also
+    when a run in between stops after writing the facts."""
+    source = data_dir("sf0.001")
+    folder = f"{scratch_dir}/in"
+    shutil.copytree(source, folder, ignore=shutil.ignore_patterns("doc*", "emb*", "pages*", "conv*", "lineitem*", "orders*"))
+    whole = spark.read.parquet(f"{source}/estb_csv.parquet")
+    late = whole.where(F.col("source_path").contains("2024"))
+    early = whole.where(~F.col("source_path").contains("2024"))
+    shutil.move(f"{folder}/estb_csv.parquet", f"{scratch_dir}/whole.parquet")
+    early.write.parquet(f"{folder}/estb_csv.parquet")
+    wh = Warehouse(spark, f"{scratch_dir}/wh")
+    assert 2024 not in L.refresh_years(Study(spark, folder), wh)
+    late.write.mode("append").parquet(f"{folder}/estb_csv.parquet")
+
+    class Stopped(Warehouse):
+        def save_version(self, df, table):
+            raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        L.refresh_years(Study(spark, folder), Stopped(spark, wh.root))
+    assert L.refresh_years(Study(spark, folder), wh) == [2024]
+    assert L.refresh_years(Study(spark, folder), wh) == []
+    other = Warehouse(spark, f"{scratch_dir}/other")
+    L.full_rebuild(Study(spark, folder), other)
+    got, want = L.read_all_levels(wh), L.read_all_levels(other)
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_gold_twice_keeps_dimensions_and_reports_orphans(spark, scratch_dir):
+    study, wh = Study(spark, data_dir("sf0.001")), Warehouse(spark, scratch_dir)
+    L.silver_job(study, wh)
+    L.gold_job(study, wh)
+    first = wh.read("dim_uf").count()
+    L.gold_job(study, wh)
+    assert wh.read("dim_uf").count() == first == 27
+    assert wh.read("orphan_rows").count() > 0

@@ -6,7 +6,7 @@ from contextlib import redirect_stdout
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_checks import data_dir
 from regiolq import catalog
 from regiolq.plans import layers as L
 from regiolq.plans.warehouse import Warehouse

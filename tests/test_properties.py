@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_checks import data_dir
 from regiolq import catalog
 from regiolq.functions.codes import zero_pad_code
 from regiolq.sources.tables import ALL_TABLES, ESTB_CSV, ESTB_TXT

@@ -48,7 +48,7 @@ def test_code_forms_in_order(spark):
 
 
 def test_study_release_drops_cached_tables(spark):
-    from conftest import data_dir
+    from table_checks import data_dir
     from regiolq.model import Study
 
     st = Study.of(spark, data_dir("sf0.001"))
