@@ -37,7 +37,7 @@ BANDS, ROWS, SKETCH_BITS = 28, 6, 512
 # Bits of a shingle's hash; the rest numbers the documents of a batch.
 CODE_BITS = 46
 # Standard errors by which a sketch may miss before a pair is given up.
-SLACK = 4.5
+SLACK = 5.5
 # Sets from one crowd that a confirming task reads at most.
 TASK_SETS = 512
 
