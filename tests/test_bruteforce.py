@@ -71,7 +71,7 @@ def test_forecast_matches_polyfit(spark, facts):
     s = facts["sec"]
     got = catalog.specialization_forecast(spark, data_dir(SCALE)).toPandas().set_index(["id_municipio", "secao"])
     for (m, sec), g in list(s.groupby(["id_municipio", "secao"]))[:300]:
-        last = g.ano.max()
+        last = s.ano.max()  # every pair is forecast for the year after the data
         if len(g) >= 2:
             a, b = np.polyfit(g.ano.to_numpy(float), g.indice_muni_nac.to_numpy(), 1)
             want = max(a * (last + 1) + b, 0.0)
