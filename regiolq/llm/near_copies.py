@@ -9,9 +9,11 @@ false candidates go before any set is read. What is left is decided on the
 full sets with whole numbers.
 
 Buckets aren't expanded into all pairs. First each set is compared with the
-most central member of its buckets, which joins most of a group at once. Then only
-members that are still apart from the rest of their bucket are compared with
-the others there, so every link between separate groups is looked at.
+most central member of its buckets, which joins most of a group at once. Then
+sets that are still apart from others in a bucket are dealt to tasks in parts
+of bounded size. A task compares two parts, sketches before sets, and writes
+nothing but links, so a crowd of documents that are alike but below the
+threshold costs time, not disk.
 
 With 28 bands of 6 values, a pair of exactly the least similarity shares no
 bucket once in 500,000 cases; more similar pairs are missed less often still.
@@ -38,8 +40,8 @@ BANDS, ROWS, SKETCH_BITS = 28, 6, 512
 CODE_BITS = 46
 # Standard errors by which a sketch may miss before a pair is given up.
 SLACK = 5.5
-# Sets from one crowd that a confirming task reads at most.
-TASK_SETS = 512
+# Sets in a part, and the shingles in them, of which a task reads two parts.
+PART_SETS, PART_SHINGLES = 512, 2_000_000
 
 _FACTORS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 _SHIFTS = mix(np.arange(1001, 1001 + BANDS * ROWS, dtype=np.uint64))
@@ -126,17 +128,13 @@ def _alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return (
         pairs.join(side("a"), "a").join(side("b"), "b")
         .where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-        .where(differing <= most_differing_bits(percent)).select("a", "b")
+        .where(differing <= most_differing_bits(percent)).select(*pairs.columns)
     )
 
 
-def _confirm(pairs: pa.Table, sets: pa.Table, percent: int) -> pa.Table:
-    """The pairs whose sets, both given once, are similar enough."""
-    lists = sets["codes"].combine_chunks()
+def _similar(lists: pa.ListArray, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    """Whether the sets numbered ``a`` and ``b`` are similar enough, pair by pair."""
     ends, codes = lists.offsets.to_numpy(), lists.values.to_numpy()
-    ids = sets["doc_id"].to_numpy()
-    order = ids.argsort()
-    a, b = (order[np.searchsorted(ids, pairs[c].to_numpy(), sorter=order)] for c in ("a", "b"))
     by_a = a.argsort(kind="stable")
     starts = np.flatnonzero(np.append(True, np.diff(a[by_a]) != 0)[: len(a)])
     similar = np.zeros(len(a), bool)
@@ -148,20 +146,71 @@ def _confirm(pairs: pa.Table, sets: pa.Table, percent: int) -> pa.Table:
             held = one[np.minimum(np.searchsorted(one, others), len(one) - 1)] == others
             common = np.add.reduceat(held.astype(np.int64), np.cumsum(sizes) - sizes)
             similar[part] = common * 100 >= (len(one) + sizes - common) * percent
-    return pairs.select(["a", "b"]).filter(pa.array(similar))
+    return similar
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, places: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs that are similar enough by their full sets. Members of one
-    crowd have places in common, so a task reads each of its sets once,
-    however many pairs it is in."""
-    side = lambda name: places.select(F.col("doc_id").alias(name), F.col("place").alias(f"p_{name}"))
-    dealt = pairs.join(side("a"), "a").join(side("b"), "b")
-    dealt = dealt.select(F.xxhash64(F.least("p_a", "p_b"), F.greatest("p_a", "p_b")).alias("task"), "a", "b").checkpoint()
-    wanted = dealt.select((F.col("task") + 0).alias("needed_by"), F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+def _sets_of(wanted: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """Add the full shingle set of each ``doc_id``; each text is read once."""
     texts = docs.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    sets = full_sets(texts, width).join(wanted, "doc_id")
-    return dealt.groupBy("task").cogroup(sets.groupBy("needed_by")).applyInArrow(lambda p, s: _confirm(p, s, percent), "a long, b long")
+    return full_sets(texts, width).join(wanted, "doc_id")
+
+
+def _links_to_centres(near: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) that are similar enough by their full sets. A task
+    reads a centre ``a`` once for many members ``b``."""
+
+    def confirm(pairs: pa.Table, sets: pa.Table) -> pa.Table:
+        ids = sets["doc_id"].to_numpy()
+        order = ids.argsort()
+        a, b = (order[np.searchsorted(ids, pairs[c].to_numpy(), sorter=order)] for c in ("a", "b"))
+        return pairs.select(["a", "b"]).filter(pa.array(_similar(sets["codes"].combine_chunks(), a, b, percent)))
+
+    parts = near.groupBy("a").agg(F.ceil(F.count("*") / PART_SETS).alias("parts"))
+    dealt = near.join(parts, "a").select(F.xxhash64("a", F.pmod(F.xxhash64("b"), "parts")).alias("task"), "a", "b").checkpoint()
+    wanted = dealt.select((F.col("task") + 0).alias("needed_by"), F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    sets = _sets_of(wanted, docs, width)
+    return dealt.groupBy("task").cogroup(sets.groupBy("needed_by")).applyInArrow(confirm, "a long, b long")
+
+
+def _links_between_parts(shared: DataFrame, labels: DataFrame, sets: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links between sets that share a bucket but aren't in one component yet."""
+    most = most_differing_bits(percent)
+
+    def compare(group: pa.Table) -> pa.Table:
+        ids, component, size, place = (group[c].to_numpy() for c in ("doc_id", "component", "n_shingles", "place"))
+        sketch = group["sketch"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(ids), -1)
+        left, right = np.flatnonzero(place == place.min()), np.flatnonzero(place == place.max())
+        found = []
+        for rows in np.split(left, range(64, len(left), 64)):
+            a, b = rows[:, None], right[None, :]
+            open_ = (component[a] != component[b]) & (np.minimum(size[a], size[b]) * 100 >= np.maximum(size[a], size[b]) * percent)
+            if len(left) + len(right) > len(ids):  # a part with itself
+                open_ &= ids[a] < ids[b]
+            i, j = np.nonzero(open_)
+            i, j = rows[i], right[j]
+            close = np.bitwise_count(sketch[i] ^ sketch[j]).sum(axis=1, dtype=np.int64) <= most
+            found.append(np.stack([i[close], j[close]]))
+        a, b = np.concatenate(found, axis=1)
+        links = _similar(group["codes"].combine_chunks(), a, b, percent)
+        return pa.table({"a": ids[a[links]], "b": ids[b[links]]})
+
+    placed = _labelled(shared, labels, "b")
+    mixed = placed.groupBy("bucket").agg(F.min("g_b").alias("low"), F.max("g_b").alias("high")).where("low <> high")
+    open_ = placed.join(mixed, "bucket", "left_semi").select("bucket", F.col("b").alias("doc_id"), F.col("g_b").alias("component"), "a", "weight").checkpoint()
+    # Sets with the same centre stay together, those of its component apart from the rest.
+    crowd = open_.groupBy("doc_id", "component").agg(F.max_by("a", F.struct("weight", "a")).alias("centre"))
+    crowd = _labelled(crowd, labels, "centre").withColumn("joined", F.col("g_centre") == F.col("component"))
+    crowd = crowd.join(sets.select("doc_id", "n_shingles", "sketch"), "doc_id")
+    parts = crowd.groupBy("centre", "joined").agg(F.ceil(F.greatest(F.count("*") / PART_SETS, F.sum("n_shingles") / PART_SHINGLES)).alias("parts"))
+    place = F.xxhash64("centre", "joined", F.pmod(F.xxhash64("doc_id"), "parts")).alias("place")
+    crowd = crowd.join(parts, ["centre", "joined"]).select("doc_id", "component", "n_shingles", "sketch", place).checkpoint()
+
+    spans = crowd.groupBy("place").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    spots = open_.select("bucket", "doc_id").join(crowd.select("doc_id", "place"), "doc_id").select("bucket", "place").distinct().join(spans, "place")
+    side = lambda name: spots.select("bucket", F.col("place").alias(name), F.col("low").alias(f"low_{name}"), F.col("high").alias(f"high_{name}"))
+    meeting = side("p").join(side("q"), "bucket").where("p <= q AND least(low_p, low_q) <> greatest(high_p, high_q)").select("p", "q").distinct()
+    tasks = meeting.select(F.xxhash64("p", "q").alias("task"), F.explode(F.array_distinct(F.array("p", "q"))).alias("place"))
+    return _sets_of(crowd, docs, width).join(tasks, "place").groupBy("task").applyInArrow(compare, "a long, b long")
 
 
 def _labelled(sets: DataFrame, labels: DataFrame, name: str) -> DataFrame:
@@ -186,23 +235,14 @@ def group_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     crowds = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     shared = members.join(crowds, "bucket").checkpoint()
     # What a group was copied from shares most buckets with most of its members.
-    company = shared.groupBy("doc_id").agg(F.sum("n").alias("company"), F.max_by("bucket", F.struct("n", "bucket")).alias("crowd")).checkpoint()
-    parts = company.groupBy("crowd").agg(F.ceil(F.count("*") / TASK_SETS).alias("parts"))
-    places = company.join(parts, "crowd").select("doc_id", F.xxhash64("crowd", F.pmod(F.xxhash64("doc_id"), F.col("parts"))).alias("place"))
-    central = shared.join(company, "doc_id").groupBy("bucket").agg(F.max_by("doc_id", F.struct("company", "doc_id")).alias("a"))
-    shared = shared.join(central, "bucket").select("bucket", "a", F.col("doc_id").alias("b")).checkpoint()
-
-    near = _alike(shared.where("a <> b").select("a", "b").distinct(), sets, percent)
-    near = near.join(company, near["a"] == company["doc_id"]).groupBy("b").agg(F.max_by("a", F.struct("company", "a")).alias("a")).select("a", "b").checkpoint()
-    links = _confirmed(near, docs, places, width, percent).checkpoint()
-
-    labels = connected_components(links)
-    placed = _labelled(_labelled(shared, labels, "a"), labels, "b")
-    apart = placed.where("g_a <> g_b").select("bucket", F.col("b").alias("c"), F.col("g_b").alias("g_c"))
-    rest = apart.join(placed.select("bucket", "b", "g_b"), "bucket").where("g_b <> g_c")
-    rest = rest.select(F.least("b", "c").alias("a"), F.greatest("b", "c").alias("b")).distinct()
-    rest = _alike(rest, sets, percent).join(near, ["a", "b"], "left_anti").checkpoint()
-    links = links.union(_confirmed(rest, docs, places, width, percent))
+    company = shared.groupBy("doc_id").agg(F.sum("n").alias("company"))
+    centres = shared.join(company, "doc_id").groupBy("bucket").agg(F.max(F.struct(F.col("company").alias("weight"), F.col("doc_id").alias("a"))).alias("x"))
+    shared = shared.join(centres.select("bucket", "x.*"), "bucket").select("bucket", "a", "weight", F.col("doc_id").alias("b")).checkpoint()
+
+    near = _alike(shared.where("a <> b").select("a", "b", "weight").distinct(), sets, percent)
+    near = near.groupBy("b").agg(F.max_by("a", F.struct("weight", "a")).alias("a")).select("a", "b").checkpoint()
+    links = _links_to_centres(near, docs, width, percent).checkpoint()
+    links = links.union(_links_between_parts(shared, connected_components(links), sets, docs, width, percent))
 
     groups = _labelled(sets.select(*key, "doc_id"), connected_components(links), "doc_id").select(*key, F.col("g_doc_id").alias("component_id"))
     found = marked.select("doc_id", *key).join(groups, key, "left")
