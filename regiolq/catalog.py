@@ -184,6 +184,11 @@ def top_specializations(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.top_specializations(Study.of(spark, base_dir).fact("muni", "secao"))
 
 
+def lq_trend_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Yearly change of state-level section quotients, without municipal noise."""
+    return A.lq_trend_by_state(Study.of(spark, base_dir).cells)
+
+
 def specialization_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Year-over-year change of each municipality-division national quotient."""
     return A.specialization_trend(Study.of(spark, base_dir).fact("muni", "divisao"))

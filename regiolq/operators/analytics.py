@@ -2,7 +2,8 @@
 
 All of them read the pre-aggregated cells or the fact tables, which are
 bounded by years x regions x sectors, never the raw rows. Windows are
-partitioned by region or sector (a few dozen rows each), never by year alone.
+partitioned by region or sector (a few dozen rows each), and by year only over
+the few state totals.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from regiolq.functions.codes import lq_label, round_half_even
+from regiolq.functions.codes import clean_quotient, lq_label, round_half_even
 from regiolq.operators.quotient import GRAIN_KEYS
 from regiolq.sizing import bounded_broadcast
 
@@ -110,6 +111,19 @@ def specialization_trend(fact_div_muni: DataFrame) -> DataFrame:
     )
 
 
+def lq_trend_by_state(cells: DataFrame) -> DataFrame:
+    """Change of each state's national section quotient from the previous
+    calendar year: ano, id_uf, secao, lq, lq_anterior, delta."""
+    n = cells.groupBy("ano", "id_uf", "secao").agg(F.sum("n").alias("n"))
+    # At most years x states x sections rows from here on.
+    total = lambda *keys: F.sum("n").over(Window.partitionBy(*keys))
+    lq = clean_quotient(F.col("n") / total("ano", "id_uf"), total("ano", "secao") / total("ano"))
+    now = n.select("ano", "id_uf", "secao", lq.alias("lq"))
+    before = now.select((F.col("ano") + 1).alias("ano"), "id_uf", "secao", F.col("lq").alias("lq_anterior"))
+    delta = round_half_even(F.col("lq") - F.col("lq_anterior")).alias("delta")
+    return now.join(before, ["ano", "id_uf", "secao"]).select("ano", "id_uf", "secao", "lq", "lq_anterior", delta)
+
+
 def emerging_specializations(fact_div_muni: DataFrame) -> DataFrame:
     """Pairs specialized (national quotient > 1) in a year and not in the
     year before, for years after the first year of the facts:

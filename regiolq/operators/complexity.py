@@ -40,9 +40,6 @@ EIGEN_TOLERANCE = 1e-9
 # Most (year, division) rows broadcast back onto the municipalities.
 MAX_EIGEN_ROWS = 1_000_000
 
-# Division numbers are two-digit codes.
-MAX_DIVISION = 99
-
 
 def specialization_matrix(fact_div_muni: DataFrame, threshold: float = 1.0) -> DataFrame:
     """Specialized cells: ano, id_municipio, divisao, with k_c and k_p."""
@@ -52,15 +49,16 @@ def specialization_matrix(fact_div_muni: DataFrame, threshold: float = 1.0) -> D
     return m.join(kc, ["ano", "id_municipio"]).join(kp, ["ano", "divisao"])
 
 
-def division_matrix(cells: DataFrame, width: int = MAX_DIVISION + 1) -> DataFrame:
+def division_matrix(cells: DataFrame) -> DataFrame:
     """Rows of B per (ano, divisao) as a dense array over division numbers,
     with k_p."""
-    rows = cells.groupBy("ano", "id_municipio", "k_c").agg(F.collect_list("divisao").alias("_ps"))
+    largest = cells.agg(F.max("divisao")).first()[0] or 0
+    rows = cells.groupBy("ano", "id_municipio", "k_c").agg(F.collect_list(F.struct("divisao", "k_p")).alias("_ps"))
     dense = F.transform(
-        F.sequence(F.lit(0), F.lit(width - 1)),
-        lambda i: F.when(F.array_contains("_ps", i), F.lit(1.0) / F.col("k_c")).otherwise(F.lit(0.0)),
+        F.sequence(F.lit(0), F.lit(largest)),
+        lambda i: F.when(F.array_contains("_ps.divisao", i), F.lit(1.0) / F.col("k_c")).otherwise(F.lit(0.0)),
     )
-    per_cell = cells.join(rows.withColumn("_row", array_to_vector(dense)), ["ano", "id_municipio", "k_c"])
+    per_cell = rows.select("ano", array_to_vector(dense).alias("_row"), F.inline("_ps"))
     return per_cell.groupBy("ano", "divisao", "k_p").agg(
         vector_to_array(Summarizer.sum(F.col("_row"))).alias("b")
     )

@@ -1,55 +1,52 @@
 """Peer regions: for each microregion and year, the five microregions with
 the most similar section mix (cosine of the share vectors).
 
-Plan: the share vectors are sparse maps (section -> share), one row per
-(year, microregion). The year's candidate list (every microregion with rows,
-bounded by the geography) is gathered into one array per year, size-checked
-and broadcast. Each region's row then scores all candidates with built-in
-higher-order array functions (JVM side, no Python) and keeps only its best
-five, so no pair rows are ever produced.
+Plan: a cosine doesn't depend on a vector's length, so section counts stand
+for shares; their dot products are whole numbers, the same in any order. The
+year's candidate list (every microregion with rows, bounded by the geography)
+is gathered into one array per year and broadcast if it is small. Each
+region's row then scores all candidates with built-in array functions and
+keeps only its best five, so no pair rows are ever produced.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regiolq.sizing import bounded_broadcast
-
-# Largest candidate table (years x microregions) that is broadcast.
+# Most candidates (years x microregions) that are broadcast.
 MAX_CANDIDATE_ROWS = 100_000
+# Similarities that differ only after so many decimals are ties.
+TIE_DECIMALS = 14
 
 
 def _dot(a, b):
-    """Dot product of two sparse maps section -> value."""
-    return F.aggregate(
-        F.map_entries(a), F.lit(0.0), lambda acc, e: acc + e["value"] * F.coalesce(F.try_element_at(b, e["key"]),
-                                                                                    F.lit(0.0))
-    )
+    """Dot product of two arrays of whole numbers."""
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0).cast("long"), lambda total, x: total + x)
 
 
-def share_vectors(cells: DataFrame, region: str = "id_microrregiao") -> DataFrame:
-    """ano, region, v (map section -> share of the region's rows), norm."""
-    c = cells.groupBy("ano", region, "secao").agg(F.sum("n").alias("n"))
-    c = c.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("ano", region)))
-    v = c.groupBy("ano", region).agg(F.map_from_entries(F.collect_list(F.struct("secao", "share"))).alias("v"))
-    return v.withColumn("norm", F.sqrt(F.aggregate(F.map_values("v"), F.lit(0.0), lambda acc, x: acc + x * x)))
+def section_counts(cells: DataFrame, region: str = "id_microrregiao") -> DataFrame:
+    """ano, region, v (rows per section, in the order of the year's sections), norm."""
+    c = cells.groupBy("ano", region, "secao").agg(F.sum("n").cast("long").alias("n"))
+    sections = c.groupBy("ano").agg(F.array_sort(F.collect_set("secao")).alias("secoes"))
+    v = c.groupBy("ano", region).agg(F.map_from_entries(F.collect_list(F.struct("secao", "n"))).alias("m")).join(sections, "ano")
+    dense = F.transform("secoes", lambda s: F.coalesce(F.try_element_at("m", s), F.lit(0).cast("long")))
+    return v.select("ano", region, dense.alias("v")).withColumn("norm", F.sqrt(_dot(F.col("v"), F.col("v"))))
 
 
 def peer_regions(cells: DataFrame, k: int = 5, region: str = "id_microrregiao") -> DataFrame:
     """ano, id_microrregiao, rank, id_par, similaridade."""
-    vec = share_vectors(cells, region).persist()
-    cands = vec.groupBy("ano").agg(
-        F.collect_list(F.struct(F.col(region).alias("id"), "v", "norm")).alias("cands")
-    )
-    cands = bounded_broadcast(cands.persist(), MAX_CANDIDATE_ROWS, "peer candidates")
+    vec = section_counts(cells, region).persist()
+    cands = vec.groupBy("ano").agg(F.collect_list(F.struct(F.col(region).alias("id"), "v", "norm")).alias("cands"))
+    if vec.count() <= MAX_CANDIDATE_ROWS:
+        cands = F.broadcast(cands)
     scored = vec.join(cands, "ano").select(
         "ano",
         region,
         F.transform(
             F.filter("cands", lambda c: c["id"] != F.col(region)),
             lambda c: F.struct(
-                (-(_dot(F.col("v"), c["v"]) / (F.col("norm") * c["norm"]))).alias("neg"),
+                (-F.round(_dot(F.col("v"), c["v"]) / (F.col("norm") * c["norm"]), TIE_DECIMALS)).alias("neg"),
                 c["id"].alias("id"),
             ),
         ).alias("s"),

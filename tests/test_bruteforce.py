@@ -1,6 +1,7 @@
 """Queries without an exact SQL statement, checked against brute force."""
 
 import math
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
@@ -8,7 +9,7 @@ import pytest
 
 from table_checks import data_dir, duck
 from regiolq import catalog
-from regiolq.operators import enrich, quotient
+from regiolq.operators import analytics, complexity, enrich, quotient
 
 SCALE = "sf0.001"
 
@@ -27,19 +28,43 @@ def test_peer_regions_match_all_pairs(spark, facts):
     e = facts["enriched"]
     got = catalog.peer_regions(spark, data_dir(SCALE)).toPandas()
     for ano, g in e.groupby("ano"):
-        shares = g.groupby(["id_microrregiao", "secao"]).size().unstack(fill_value=0)
-        shares = shares.div(shares.sum(axis=1), axis=0)
-        ids = list(shares.index)
-        v = shares.to_numpy()
-        unit = v / np.linalg.norm(v, axis=1, keepdims=True)
-        sim = unit @ unit.T
+        counts = g.groupby(["id_microrregiao", "secao"]).size().unstack(fill_value=0)
+        ids, v = list(counts.index), counts.to_numpy().astype(int)
+        dot = v @ v.T
         for i, r in enumerate(ids):
-            cand = sorted(((-sim[i, j], ids[j]) for j in range(len(ids)) if j != i))[:5]
+            # Squared cosines as fractions order the regions without rounding.
+            rank = lambda j: (-Fraction(int(dot[i, j]) ** 2, int(dot[j, j])), ids[j])
+            best = sorted((j for j in range(len(ids)) if j != i), key=rank)[:5]
             mine = got[(got.ano == ano) & (got.id_microrregiao == r)].sort_values("rank")
-            assert list(mine.id_par) == [c[1] for c in cand] or np.allclose(
-                list(mine.similaridade), [-c[0] for c in cand], atol=1e-12
-            )
-            assert np.allclose(list(mine.similaridade), [-c[0] for c in cand], atol=1e-12)
+            assert list(mine.id_par) == [ids[j] for j in best]
+            assert np.allclose(list(mine.similaridade), [dot[i, j] / (dot[i, i] * dot[j, j]) ** 0.5 for j in best], atol=1e-12)
+
+
+def test_state_trend_by_hand(spark):
+    """Two made-up states; state 1 moves from section 2 to section 1, and state 2 pauses a year."""
+    cells = spark.createDataFrame(
+        [(2010, "1", 1, 1), (2010, "1", 2, 3), (2010, "2", 1, 4), (2011, "1", 1, 2), (2011, "1", 2, 2), (2012, "2", 1, 5)],
+        "ano int, id_uf string, secao int, n long",
+    )
+    got = sorted(map(tuple, analytics.lq_trend_by_state(cells).collect()))
+    # 2010: (1/4)/(5/8) = 0.4 and (3/4)/(3/8) = 2; in 2011 the state is the nation.
+    assert got == [(2011, "1", 1, 1.0, 0.4, 0.6), (2011, "1", 2, 1.0, 2.0, -1.0)]
+
+
+def test_complexity_takes_any_division_number(spark):
+    """Made-up specializations; division 150 has three digits."""
+    held = {"a": [1, 2, 150], "b": [1, 2], "c": [2, 150], "d": [150, 7], "e": [7]}
+    rows = [(2010, m, p, 2.0) for m, ps in held.items() for p in ps]
+    got = complexity.economic_complexity(spark.createDataFrame(rows, "ano int, id_municipio string, divisao int, indice_muni_nac double"))
+    got = {r.id_municipio: r for r in got.collect()}
+    assert {m: r.diversidade for m, r in got.items()} == {m: len(ps) for m, ps in held.items()}
+    ps = [1, 2, 7, 150]
+    m = np.array([[p in held[c] for p in ps] for c in "abcde"], float)
+    vals, vecs = np.linalg.eig((m / m.sum(1)[:, None]) @ (m / m.sum(0)).T)
+    x = vecs[:, np.argsort(-vals.real)[1]].real
+    x = (x - x.mean()) / x.std()
+    x = x if np.corrcoef(x, m.sum(1))[0, 1] >= 0 else -x
+    assert np.allclose([got[c].eci for c in "abcde"], x)
 
 
 def test_economic_complexity_matches_dense_eigenvectors(spark, facts):
