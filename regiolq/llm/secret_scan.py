@@ -44,9 +44,18 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
+# What may stand between the lines of a key: also quotes, marks of a cited mail, written-out line ends.
+_BREAK = r"""(?:[\s"'+,>#*]|\\[nrt])*+"""
+# A key reaches to its END line. Where that is missing, it reaches over header
+# fields and long runs of base64 to a short run that is padded or ends a line.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:(?:[^-]|-(?!----(?:BEGIN|END) ))*+-----END [A-Z ]{0,20}PRIVATE KEY-----|"
+    rf"(?:{_BREAK}(?:Proc-Type|DEK-Info): [^\r\n\\]*+)*+(?:{_BREAK}[A-Za-z0-9/+]{{16,}}+=*+)*+"
+    rf"""(?:{_BREAK}[A-Za-z0-9/+]{{1,15}}(?:=++|(?![^\r\n"'\\])))?)"""
+)
 RULES = (
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}"),
 )
 
