@@ -30,14 +30,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80 % of its five-word
-    shingles, and one row of each repeated id."""
-    copies = near_copies.group_near_copies(docs).where("NOT kept").select("doc_id").distinct()
-    kept = docs.join(copies, "doc_id", "left_anti")
-    again = kept.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id")
-    if again.isEmpty():
-        return kept
-    single = kept.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(again, "doc_id", "left_anti").unionByName(single).select(*docs.columns)
+    shingles. Rows that share an id are judged each by its own text."""
+    if docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").isEmpty():
+        copies = near_copies.group_near_copies(docs).where("NOT kept").select("doc_id").distinct()
+        return docs.join(copies, "doc_id", "left_anti")
+    # Numbers in the order of the ids stand for each id with its text.
+    marked = docs.withColumn("_digest", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256))
+    own = marked.where("doc_id IS NOT NULL").select("doc_id", "_digest").distinct().orderBy("doc_id", "_digest")
+    numbers = own.withColumn("_number", F.monotonically_increasing_id()).checkpoint()
+    marked = marked.join(numbers, ["doc_id", "_digest"], "left").checkpoint()
+    copies = near_copies.group_near_copies(marked.select(F.col("_number").alias("doc_id"), "text")).where("NOT kept")
+    kept = marked.join(copies.select(F.col("doc_id").alias("_number")).distinct(), "_number", "left_anti")
+    single = kept.where("_number IS NOT NULL").dropDuplicates(["_number"])
+    return single.unionByName(kept.where("_number IS NULL")).select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
