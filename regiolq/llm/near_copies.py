@@ -15,8 +15,9 @@ of bounded size. A task compares two parts, sketches before sets, and writes
 nothing but links, so a crowd of documents that are alike but below the
 threshold costs time, not disk.
 
-With 28 bands of 6 values, a pair of exactly the least similarity shares no
-bucket once in 500,000 cases; more similar pairs are missed less often still.
+There are as many bands of 6 values as it takes for a pair of exactly the least
+similarity to share no bucket only once in 500,000 cases: 28 for 85 percent, 44
+for 80. More similar pairs are missed less often still.
 
 A text with fewer words than a shingle is one shingle; null text, or text
 without words, has no shingle and is linked with nothing. Rows that repeat an
@@ -25,6 +26,7 @@ id count as one document. Rows without an id form no links and are kept.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,7 +37,7 @@ from pyspark.sql import functions as F
 from regiolq.llm.bytetext import Bytes, find_words, hash_words, mix, slices
 from regiolq.llm.components import connected_components
 
-BANDS, ROWS, SKETCH_BITS = 28, 6, 512
+ROWS, SKETCH_BITS, MISSED = 6, 512, 1 / 500_000
 # Bits of a shingle's hash; the rest numbers the documents of a batch.
 CODE_BITS = 46
 # Standard errors by which a sketch may miss before a pair is given up.
@@ -43,8 +45,11 @@ SLACK = 5.5
 # Sets in a part, and the shingles in them, of which a task reads two parts.
 PART_SETS, PART_SHINGLES = 512, 2_000_000
 
-_FACTORS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
-_SHIFTS = mix(np.arange(1001, 1001 + BANDS * ROWS, dtype=np.uint64))
+
+def band_count(percent: int) -> int:
+    """Bands that a pair of this similarity all misses in a share of MISSED cases."""
+    agree = (percent / 100) ** ROWS
+    return math.ceil(math.log(MISSED) / math.log1p(-agree)) if agree < 1 else 1
 
 
 def shingle_sets(text: Bytes, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -65,9 +70,11 @@ def shingle_sets(text: Bytes, width: int) -> tuple[np.ndarray, np.ndarray]:
     return keys & np.uint64((1 << CODE_BITS) - 1), starts
 
 
-def signatures(docs: DataFrame, width: int) -> DataFrame:
+def signatures(docs: DataFrame, width: int, n_bands: int) -> DataFrame:
     """Per row the size and a 128-bit digest of its shingle set, its band
     values and its odd sketch."""
+    factors = mix(np.arange(1, n_bands * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
+    shifts = mix(np.arange(1001, 1001 + n_bands * ROWS, dtype=np.uint64))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -77,13 +84,13 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
                 full = np.flatnonzero(sizes)
                 n, begin = len(full), starts[:-1][full]
                 digests = np.zeros((2, len(text)), np.uint64)
-                bands, bits = np.zeros((n, BANDS), np.uint64), np.zeros((n, SKETCH_BITS), bool)
+                bands, bits = np.zeros((n, n_bands), np.uint64), np.zeros((n, SKETCH_BITS), bool)
                 spread = mix(codes + np.uint64(1))
                 if n:
                     digests[0, full] = np.add.reduceat(spread, begin)
                     digests[1, full] = np.add.reduceat(mix(spread + np.uint64(5)), begin)
-                for k in range(BANDS * ROWS if n else 0):
-                    least = np.minimum.reduceat(spread * _FACTORS[k] + _SHIFTS[k], begin)
+                for k in range(n_bands * ROWS if n else 0):
+                    least = np.minimum.reduceat(spread * factors[k] + shifts[k], begin)
                     bands[:, k // ROWS] = mix(bands[:, k // ROWS] + least + np.uint64(k))
                     bits[np.arange(n), mix(least + np.uint64(k)) % np.uint64(SKETCH_BITS)] ^= True
                 lists = np.zeros(len(text) + 1, np.int32)
@@ -92,7 +99,7 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("doc_id").slice(first, len(text)), pa.array(sizes), *(pa.array(d.view(np.int64)) for d in digests),
-                        pa.ListArray.from_arrays(lists * BANDS, bands.ravel().view(np.int64)), pa.ListArray.from_arrays(lists * sketch.shape[1], sketch.ravel()),
+                        pa.ListArray.from_arrays(lists * n_bands, bands.ravel().view(np.int64)), pa.ListArray.from_arrays(lists * sketch.shape[1], sketch.ravel()),
                     ],
                     ["doc_id", "n_shingles", "digest", "digest2", "bands", "sketch"],
                 )
@@ -116,9 +123,12 @@ def full_sets(docs: DataFrame, width: int) -> DataFrame:
 
 def most_differing_bits(percent: int) -> int:
     """Sketch bits that may differ between sets of at least this similarity."""
-    samples, apart = BANDS * ROWS, 1 - percent / 100
-    odd = 2 * (samples * apart + SLACK * (samples * apart * (1 - apart)) ** 0.5)
-    return int(SKETCH_BITS / 2 * (1 - (1 - 2 / SKETCH_BITS) ** odd)) + 1
+    samples, apart, bits = band_count(percent) * ROWS, 1 - percent / 100, SKETCH_BITS
+    odd, error = 2 * samples * apart, 2 * (samples * apart * (1 - apart)) ** 0.5
+    # Values that differ meet in bits by chance, which adds an error of its own.
+    even = (1 - 2 / bits) ** odd
+    chance = bits / 4 * (1 - even**2) + bits * (bits - 1) / 4 * ((1 - 4 / bits) ** odd - even**2)
+    return int(bits / 2 * (1 - even) + SLACK * ((even * error) ** 2 + max(0.0, chance)) ** 0.5) + 1
 
 
 def _alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -225,7 +235,7 @@ def group_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     Documents are linked if their sets of ``width``-word shingles share at
     least ``percent`` hundredths of their union."""
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    marked = signatures(docs, width).checkpoint()
+    marked = signatures(docs, width, band_count(percent)).checkpoint()
     key = ["n_shingles", "digest", "digest2"]
     sets = (
         marked.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*key)
