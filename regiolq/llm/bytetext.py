@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes handled at once: bounds the temporary arrays to some tens of megabytes.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 WHITE_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 LETTERS = np.isin(np.arange(256), [*range(65, 91), *range(97, 123), *range(128, 256)])

@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from regiolq.llm.bytetext import LETTERS, LOWER, WHITE_SPACE, Bytes, find_words, slices
 
@@ -161,36 +162,34 @@ def label(docs: DataFrame, model: Model) -> DataFrame:
     docs = docs.drop("lang_pred", "score", "spans").withColumn("_letters", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
     names = np.array([*model.languages, UNDETERMINED], object)
 
+    def judged(text: Bytes, known: np.ndarray) -> tuple[pa.Array, pa.Array, pa.Array]:
+        scores, letters, starts, stops, rows = model.score_words(text)
+        path, langs = best_path(scores, rows), len(model.languages)
+        doc = np.repeat(np.arange(len(text)), np.diff(rows))
+        share = np.bincount(doc * langs + path, letters, len(text) * langs).reshape(-1, langs)
+        score = np.where(known, share.max(axis=1, initial=0) / np.maximum(share.sum(axis=1), 1), 0.0)
+        top = np.where(known, share.argmax(axis=1), langs) if langs else np.zeros(len(text), np.int64)
+        fresh = np.ones(len(path), bool)
+        fresh[1:] = (path[1:] != path[:-1]) | (doc[1:] != doc[:-1])
+        begin = np.flatnonzero(fresh & known[doc])
+        end = np.append(np.flatnonzero(fresh), len(path))
+        end = end[np.searchsorted(end, begin, "right")] - 1
+        spans = pa.StructArray.from_arrays(
+            [pa.array(starts[begin], pa.int32()), pa.array(stops[end], pa.int32()), pa.array(names[path[begin]], pa.string())], ["start", "end", "lang"]
+        )
+        cuts = pa.array(np.searchsorted(doc[begin], np.arange(len(text) + 1)), pa.int32())
+        return pa.array(names[top], pa.string()), pa.array(score), pa.ListArray.from_arrays(cuts, spans)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts, n, rows = [], 0, [np.zeros(1, np.int64)]
-            for _, text in slices(batch.column("text")):
-                *found, ends = model.score_words(text)
-                parts.append(found)
-                rows.append(ends[1:] + n)
-                n += ends[-1]
-            scores, letters, starts, stops = (np.concatenate(x) for x in zip(*parts, strict=True))
-            rows, langs = np.concatenate(rows), len(model.languages)
-            path = best_path(scores, rows)
-            doc = np.repeat(np.arange(batch.num_rows), np.diff(rows))
-            share = np.bincount(doc * langs + path, letters, batch.num_rows * langs).reshape(-1, langs)
             known = batch.column("_letters").to_numpy(zero_copy_only=False) & bool(model.languages)
-            score = np.where(known, share.max(axis=1, initial=0) / np.maximum(share.sum(axis=1), 1), 0.0)
-            top = np.where(known, share.argmax(axis=1), langs)
-            fresh = np.ones(len(path), bool)
-            fresh[1:] = (path[1:] != path[:-1]) | (doc[1:] != doc[:-1])
-            begin = np.flatnonzero(fresh & known[doc])
-            end = np.append(np.flatnonzero(fresh), len(path))
-            end = end[np.searchsorted(end, begin, "right")] - 1
-            spans = pa.StructArray.from_arrays(
-                [pa.array(starts[begin], pa.int32()), pa.array(stops[end], pa.int32()), pa.array(names[path[begin]], pa.string())], ["start", "end", "lang"]
-            )
-            cuts = pa.array(np.searchsorted(doc[begin], np.arange(batch.num_rows + 1)), pa.int32())
             keep = [c for c in batch.schema.names if c != "_letters"]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in keep), pa.array(names[top], pa.string()), pa.array(score), pa.ListArray.from_arrays(cuts, spans)],
-                [*keep, "lang_pred", "score", "spans"],
-            )
+            # One slice of texts after the other, so that a task holds the scores of one only.
+            for first, text in slices(batch.column("text")):
+                rows = batch.slice(first, len(text))
+                yield pa.RecordBatch.from_arrays(
+                    [*(rows.column(c) for c in keep), *judged(text, known[first : first + len(text)])], [*keep, "lang_pred", "score", "spans"]
+                )
 
-    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.drop("_letters").schema)
-    return docs.mapInArrow(run, f"{kept}, lang_pred string, score double, spans {SPANS}")
+    schema = StructType([*docs.drop("_letters").schema]).add("lang_pred", "string").add("score", "double")
+    return docs.mapInArrow(run, schema.add("spans", StructType.fromDDL(f"spans {SPANS}")["spans"].dataType))

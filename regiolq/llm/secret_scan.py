@@ -191,8 +191,10 @@ def secret_report(docs: DataFrame) -> DataFrame:
 
 def redact(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     """The same documents with every secret replaced by ``mark``; texts
-    without secrets, null included, stay as they are."""
-    text = F.col("text")
+    without secrets, null included, stay as they are. Other columns pass
+    through whatever their names."""
+    text, others = F.col("text"), [c for c in docs.columns if c not in ("doc_id", "text")]
+    whole = docs.select("doc_id", "text", F.struct(F.lit(0), *(F.col(f"`{c}`") for c in others)).alias("others"))
 
     def step(done: Column, s: Column) -> Column:
         gap = F.substring(text, done["at"] + 1, s["start"] - done["at"])
@@ -205,5 +207,5 @@ def redact(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
         "secrets", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step,
         lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text))),
     )
-    clean = find_secrets(docs).withColumn("text", F.when(F.size("secrets") > 0, rest).otherwise(text))
-    return clean.select(*docs.columns)
+    clean = find_secrets(whole).withColumn("text", F.when(F.size("secrets") > 0, rest).otherwise(text))
+    return clean.select(*(F.col("others")[c].alias(c) if c in others else c for c in docs.columns))

@@ -10,6 +10,7 @@ turned round (non-negative positive-unlabelled learning).
 
 Features are the words of a text, each counted once, so repeating or padding a
 text doesn't change its score. Words are runs of letters, ``A-Z`` as ``a-z``.
+Null text counts as empty, and repeated rows are scored one by one.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from regiolq.llm.bytetext import LETTERS, find_words, hash_words, slices
 
@@ -78,9 +80,10 @@ class Model:
 
     @classmethod
     def train(cls, docs: DataFrame, labels: DataFrame) -> Model:
-        """Fit to at most POSITIVES documents labelled toxic and UNLABELLED
-        others. The prior is the toxic share of all labels. Without a toxic
-        example every text is clean."""
+        """Fit to at most POSITIVES documents labelled toxic and a sample of at
+        most UNLABELLED of all documents, toxic ones included: the risk takes
+        their share off again. The prior is the toxic share of all labels.
+        Without the text of a toxic example every text is clean."""
         labels = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
         toxic = labels.where("toxic = 1")
         counts = labels.agg(F.count("*").alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic")).first()
@@ -88,7 +91,7 @@ class Model:
             return cls(np.zeros(0, np.uint64), np.zeros(0), -5.0)
         prior = min(max(counts.toxic / counts.n, 0.001), 0.9)
         known = docs.select("doc_id").where("doc_id IS NOT NULL")
-        chosen = _sample(toxic.join(known, "doc_id", "left_semi"), True).unionByName(_sample(known.join(toxic, "doc_id", "left_anti"), False))
+        chosen = _sample(toxic.join(known, "doc_id", "left_semi"), True).unionByName(_sample(known, False))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -101,8 +104,8 @@ class Model:
         texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("positive", "text")
         sample = texts.mapInArrow(run, "positive boolean, words binary").toArrow()
         positive = sample["positive"].to_numpy()
-        if positive.all():
-            return cls(np.zeros(0, np.uint64), np.zeros(0), 5.0)
+        if not positive.any():
+            return cls(np.zeros(0, np.uint64), np.zeros(0), -5.0)
         sets = [np.frombuffer(w, np.uint64) for w in sample["words"].to_pylist()]
         rows = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
         words, columns = np.unique(np.concatenate(sets), return_inverse=True)
@@ -137,5 +140,4 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
         for batch in batches:
             yield batch.append_column("score", pa.array(model.score(batch.column("text"))))
 
-    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(run, f"{kept}, score double")
+    return docs.mapInArrow(run, StructType([*docs.schema]).add("score", "double"))
