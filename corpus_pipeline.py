@@ -8,6 +8,7 @@ the last return the columns they were given.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,16 +17,24 @@ from regiolq.llm import language, near_copies, packing, secret_scan, toxicity
 from regiolq.llm.queries import byte_bpe, table
 
 
+def kept_rows(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], condition: str) -> DataFrame:
+    """The rows whose text ``judge`` gives the wanted marks, with their own
+    columns. These travel in one field, so the marks can't replace any."""
+    others = [c for c in docs.columns if c != "text"]
+    marked = judge(docs.select("text", F.struct(*(F.col(f"`{c}`") for c in others)).alias("others"))).where(condition)
+    return marked.select(*("text" if c == "text" else F.col("others")[c].alias(c) for c in docs.columns))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without any text in a language: null, empty, or no letter."""
     model = language.Model.train(docs)
-    return language.label(docs, model).where(F.col("lang_pred") != language.UNDETERMINED).select(*docs.columns)
+    return kept_rows(docs, lambda texts: language.label(texts, model), f"lang_pred <> '{language.UNDETERMINED}'")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are more likely toxic than not."""
     model = toxicity.Model.train(docs, table(spark, sf_dir, "labels"))
-    return toxicity.score(docs, model).where("score < 0.5").select(*docs.columns)
+    return kept_rows(docs, lambda texts: toxicity.score(texts, model), "score < 0.5")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,14 +44,15 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
         copies = near_copies.group_near_copies(docs).where("NOT kept").select("doc_id").distinct()
         return docs.join(copies, "doc_id", "left_anti")
     # Numbers in the order of the ids stand for each id with its text.
-    marked = docs.withColumn("_digest", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256))
-    own = marked.where("doc_id IS NOT NULL").select("doc_id", "_digest").distinct().orderBy("doc_id", "_digest")
-    numbers = own.withColumn("_number", F.monotonically_increasing_id()).checkpoint()
-    marked = marked.join(numbers, ["doc_id", "_digest"], "left").checkpoint()
-    copies = near_copies.group_near_copies(marked.select(F.col("_number").alias("doc_id"), "text")).where("NOT kept")
-    kept = marked.join(copies.select(F.col("doc_id").alias("_number")).distinct(), "_number", "left_anti")
-    single = kept.where("_number IS NOT NULL").dropDuplicates(["_number"])
-    return single.unionByName(kept.where("_number IS NULL")).select(*docs.columns)
+    digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
+    marked = docs.select("doc_id", digest.alias("digest"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+    own = marked.where("doc_id IS NOT NULL").select("doc_id", "digest").distinct().orderBy("doc_id", "digest")
+    numbers = own.withColumn("number", F.monotonically_increasing_id()).checkpoint()
+    marked = marked.join(numbers, ["doc_id", "digest"], "left").checkpoint()
+    copies = near_copies.group_near_copies(marked.select(F.col("number").alias("doc_id"), "row.text")).where("NOT kept")
+    kept = marked.join(copies.select(F.col("doc_id").alias("number")).distinct(), "number", "left_anti")
+    single = kept.where("number IS NOT NULL").dropDuplicates(["number"])
+    return single.unionByName(kept.where("number IS NULL")).select("row.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
