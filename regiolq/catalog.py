@@ -16,6 +16,7 @@ from regiolq.model import Study
 from regiolq.operators import analytics as A
 from regiolq.operators import complexity as CX
 from regiolq.operators import deliveries as D
+from regiolq.operators import development as DEV
 from regiolq.operators import dimensions as DIM
 from regiolq.operators import quality as QA
 from regiolq.operators import quotient as Q
@@ -347,6 +348,23 @@ def full_rebuild(spark: SparkSession, base_dir: str) -> DataFrame:
     return L._counts(spark, L.full_rebuild(Study.of(spark, base_dir), wh))
 
 
+# -- development policy ---------------------------------------------------------
+def growth_decomposition(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each region's yearly change per section as national, sectoral and regional effect."""
+    return DEV.growth_decomposition(Study.of(spark, base_dir).cells)
+
+
+def industry_agglomeration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How strongly each division's jobs gather in few regions, per year and level."""
+    st = Study.of(spark, base_dir)
+    return DEV.industry_agglomeration(DEV.job_cells(st.conformed, st.municipality_keys, st.industry_keys))
+
+
+def diversification_options(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Divisions each microregion could take up next, the closest to its present ones first."""
+    return DEV.diversification_options(Study.of(spark, base_dir).fact("micro", "divisao"))
+
+
 # -- structure of the economy ---------------------------------------------------------
 def peer_regions(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five microregions with the most similar section mix, per microregion and year."""
