@@ -24,6 +24,7 @@ from regiolq.operators import profiles as PR
 from regiolq.operators import similarity as SIM
 from regiolq.operators import sketches as SK
 from regiolq.plans import layers as L
+from regiolq.plans.history import history_job
 from regiolq.plans.warehouse import Warehouse, fresh_root
 
 
@@ -348,6 +349,11 @@ def full_rebuild(spark: SparkSession, base_dir: str) -> DataFrame:
     return L._counts(spark, L.full_rebuild(Study.of(spark, base_dir), wh))
 
 
+def fact_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every published version of each quotient with the period in which it was current."""
+    return history_job(Study.of(spark, base_dir), Warehouse(spark, fresh_root(spark, "history")))
+
+
 # -- development policy ---------------------------------------------------------
 def growth_decomposition(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each region's yearly change per section as national, sectoral and regional effect."""

@@ -10,9 +10,10 @@ before they are broadcast; large ones stay lazy so Catalyst plans them whole.
 from __future__ import annotations
 
 import zlib
-from functools import cached_property
+from collections.abc import Callable
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regiolq.operators import conform as C
@@ -22,6 +23,7 @@ from regiolq.operators import enrich as E
 from regiolq.operators import quotient as Q
 from regiolq.operators import serving as S
 from regiolq.sizing import bounded_broadcast
+from regiolq.sources import tables as T
 from regiolq.sources.tables import Tables
 
 # Most rows a dimension may hold and still be broadcast.
@@ -31,6 +33,8 @@ MAX_DIMENSION_ROWS = 2_000_000
 # still be broadcast.
 MAX_BENCHMARK_ROWS = 5_000_000
 
+Reshape = Callable[[DataFrame], DataFrame]
+
 _STUDIES: dict[tuple[int, str], "Study"] = {}
 
 
@@ -94,9 +98,14 @@ class Study:
 
     # -- deliveries -------------------------------------------------------
     def raw_layouts(self) -> dict[str, DataFrame]:
+        """The delivered tables by the layout that their columns show."""
         if self.raw is not None:
             return self.raw
-        return {"txt": self.tables.estb_txt, "csv": self.tables.estb_csv}
+        found: dict[str, DataFrame] = {}
+        for table in (self.tables.estb_txt, self.tables.estb_csv):
+            layout = C.detect_layout(table.columns)
+            found[layout] = found[layout].unionByName(table, allowMissingColumns=True) if layout in found else table
+        return found
 
     @cached_property
     def manifest(self) -> DataFrame:
@@ -116,21 +125,40 @@ class Study:
 
     def conformed_with_file(self, deliveries: DataFrame | None = None) -> DataFrame:
         """file_name, ano, id_municipio, classe, empregos of counted rows."""
-        txt = C.conform_txt(self.current_rows("txt", deliveries))
-        csv = C.conform_csv(self.current_rows("csv", deliveries), self.repair_tag)
-        return txt.unionByName(csv)
+        return self._all_layouts(C.conform_txt, lambda rows: C.conform_csv(rows, self.repair_tag), deliveries)
+
+    def conformed_by_delivery(self, deliveries: DataFrame) -> DataFrame:
+        """The same with the delivery (source_path, delivered_at) of each row."""
+        keep = ("source_path", "delivered_at")
+        return self._all_layouts(lambda rows: C.conform_txt(rows, keep), lambda rows: C.conform_csv(rows, self.repair_tag, keep), deliveries)
+
+    def _all_layouts(self, txt: Reshape, csv: Reshape, deliveries: DataFrame | None = None) -> DataFrame:
+        """Counted rows of every layout, each brought to one form."""
+        parts = [(txt if layout == "txt" else csv)(self.current_rows(layout, deliveries)) for layout in self.raw_layouts()]
+        return reduce(DataFrame.unionByName, parts)
+
+    def delivery_years(self, deliveries: DataFrame | None = None) -> DataFrame:
+        """The years that the rows of each delivery belong to: file_name,
+        source_path, delivered_at, ano. A row of the comma layout names its
+        own year, whatever the file is called."""
+
+        def years(ano: Column) -> Reshape:
+            return lambda rows: rows.select("file_name", "source_path", "delivered_at", ano.alias("ano")).distinct()
+
+        return self._all_layouts(years(F.col("ano_arquivo")), years(F.trim(T.CSV_ANO).try_cast("int")), deliveries)
 
     @cached_property
     def conformed(self) -> DataFrame:
         return self.conformed_with_file()
 
-    @cached_property
-    def annotated(self) -> DataFrame:
+    def annotated_rows(self, deliveries: DataFrame | None = None) -> DataFrame:
         """Counted raw rows of both layouts, sentinel rows included, with
         conformed codes and raw texts."""
-        txt = C.annotate_txt(self.current_rows("txt"))
-        csv = C.annotate_csv(self.current_rows("csv"), self.repair_tag)
-        return txt.unionByName(csv)
+        return self._all_layouts(C.annotate_txt, lambda rows: C.annotate_csv(rows, self.repair_tag), deliveries)
+
+    @cached_property
+    def annotated(self) -> DataFrame:
+        return self.annotated_rows()
 
     # -- dimensions -------------------------------------------------------
     @cached_property
@@ -180,11 +208,6 @@ class Study:
         them, so the raw rows are scanned once per session."""
         return self.cells_of(self.conformed, weight="empregos").persist()
 
-    @property
-    def weighted_cells(self) -> DataFrame:
-        """The cells, whose ``w`` is the sum of active jobs."""
-        return self.cells
-
     def checked_benchmark(self, cells: DataFrame, measure: str = "n") -> DataFrame:
         """The quotient benchmark of ``cells``, persisted, size-checked and
         broadcast (at most years x states x sectors rows)."""
@@ -227,6 +250,3 @@ class Study:
         f = self.fact(geo_level, sector_level) if fact is None else fact
         return S.label_fact(f, self.chain(geo_level), self.sector_labels(sector_level), geo_level, sector_level)
 
-
-def with_grain_tags(df: DataFrame, geo_level: str, sector_level: str) -> DataFrame:
-    return df.select(F.lit(geo_level).alias("nivel_geo"), F.lit(sector_level).alias("nivel_setor"), "*")

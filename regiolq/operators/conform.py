@@ -110,15 +110,16 @@ def annotate_csv(rows: DataFrame, repair_tag: str = FLOAT_SUFFIX_TAG) -> DataFra
 def detect_layout(columns: list[str]) -> str:
     """Name the layout whose identifying columns are all present.
 
-    Raises ``ValueError`` naming the columns when no layout matches.
+    Raises ``ValueError`` naming the columns that are missing and those that
+    are unknown when no layout matches.
     """
     present = set(columns)
-    for layout, needed in LAYOUT_COLUMNS.items():
-        if set(needed) <= present:
-            return layout
-    known = set().union(*LAYOUT_COLUMNS.values())
-    unknown = sorted(present - known - {"source_path", "delivered_at", "file_name"})
-    raise ValueError(f"unknown establishment layout; unrecognised columns: {unknown}")
+    missing = {layout: [c for c in needed if c not in present] for layout, needed in LAYOUT_COLUMNS.items()}
+    layout = min(missing, key=lambda x: len(missing[x]) / len(LAYOUT_COLUMNS[x]))
+    if missing[layout]:
+        known = {*LAYOUT_COLUMNS["txt"], *LAYOUT_COLUMNS["csv"], T.TXT_JOBS, T.CSV_JOBS, *T.TXT_OTHERS, "source_path", "delivered_at", "file_name"}
+        raise ValueError(f"unknown establishment layout: no column {missing[layout]}; unrecognised columns: {sorted(present - known)}")
+    return layout
 
 
 def conform_layout(rows: DataFrame, repair_tag: str = FLOAT_SUFFIX_TAG) -> DataFrame:

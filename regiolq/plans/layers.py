@@ -10,11 +10,16 @@ appending, and lets errors propagate so a failing step fails the job.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regiolq.functions.codes import year_from_filename
 from regiolq.model import Study
+from regiolq.operators import deliveries as D
 from regiolq.operators import dimensions as DIM
 from regiolq.operators import quality as QA
 from regiolq.operators import quotient as Q
@@ -47,39 +52,40 @@ def check_extensions(study: Study) -> None:
         file_layout(bad["first"])
 
 
-def bronze_rows(study: Study) -> DataFrame:
+def bronze_rows(study: Study, deliveries: DataFrame | None = None) -> DataFrame:
     """Current raw rows of both layouts, sentinel rows of the semicolon layout
     dropped: file_name, layout, ano_text, municipio, classe, jobs_text."""
-    txt = drop_sentinel(study.current_rows("txt")).select(
-        "file_name",
-        F.lit("txt").alias("layout"),
-        F.lit(None).cast("string").alias("ano_text"),
-        F.col(T.TXT_MUNICIPIO).alias("municipio"),
-        F.col(T.TXT_CLASSE).alias("classe"),
-        F.col(T.TXT_JOBS).alias("jobs_text"),
-    )
-    csv = study.current_rows("csv").select(
-        "file_name",
-        F.lit("csv").alias("layout"),
-        F.col(T.CSV_ANO).alias("ano_text"),
-        F.col(T.CSV_MUNICIPIO).alias("municipio"),
-        F.col(T.CSV_CLASSE).alias("classe"),
-        F.col(T.CSV_JOBS).alias("jobs_text"),
+
+    def shape(layout: str, ano: Column, municipio: str, classe: str, jobs: str) -> Callable[[DataFrame], DataFrame]:
+        return lambda rows: (drop_sentinel(rows) if layout == "txt" else rows).select(
+            "file_name", F.lit(layout).alias("layout"), ano.alias("ano_text"), F.col(municipio).alias("municipio"), F.col(classe).alias("classe"),
+            F.col(jobs).alias("jobs_text"),
+        )
+
+    return study._all_layouts(
+        shape("txt", F.lit(None).cast("string"), T.TXT_MUNICIPIO, T.TXT_CLASSE, T.TXT_JOBS),
+        shape("csv", F.col(T.CSV_ANO), T.CSV_MUNICIPIO, T.CSV_CLASSE, T.CSV_JOBS), deliveries,
     )
-    return txt.unionByName(csv)
 
 
-def bronze_job(study: Study, wh: Warehouse) -> int:
-    """Write the bronze table, one partition per base file name. Files that
-    are no longer delivered disappear."""
+def bronze_job(study: Study, wh: Warehouse, deliveries: DataFrame | None = None, whole: bool = False) -> int:
+    """Bring the bronze table, one partition per base file name, in line with
+    the deliveries: files that are new or delivered again are replaced, files
+    that are gone lose their rows, others stay untouched."""
     check_extensions(study)
-    rows = bronze_rows(study)
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("file_name")
-        .parquet(wh.path("bronze"))
-    )
+    changes = Changes.since(study, wh, BRONZE_LOG, deliveries, whole)
+    files = changes.rows.select("file_name").distinct()
+    touched = changes.deliveries.join(files, "file_name", "left_semi")
+    if whole or changes.years:
+        (
+            bronze_rows(study, F.broadcast(touched)).write.mode("overwrite")
+            .option("partitionOverwriteMode", "static" if whole else "dynamic")
+            .partitionBy("file_name")
+            .parquet(wh.path("bronze"))
+        )
+        gone = {f"file_name={r.file_name}" for r in files.join(changes.deliveries, "file_name", "left_anti").collect()}
+        wh.clear("bronze", (path for (name,), path in wh.partitions("bronze").items() if name in gone))
+        changes.save()
     return wh.read("bronze").count()
 
 
@@ -90,24 +96,36 @@ def dimension_tables(study: Study) -> dict[str, DataFrame]:
     return tables
 
 
-def silver_job(study: Study, wh: Warehouse) -> dict[str, int]:
-    """Dimensions with text keys, the year dimension and the conformed
-    establishments partitioned by year (years no longer delivered
-    disappear). Returns rows per table."""
-    counts = {}
-    for name, df in dimension_tables(study).items():
-        wh.replace(df, name)
-        counts[name] = wh.read(name).count()
-    wh.replace(DIM.year_dimension(study.spark), "dim_ano")
-    counts["dim_ano"] = wh.read("dim_ano").count()
-    est = study.conformed.select("ano", "id_municipio", "classe")
-    wh.replace_years(est, "establishments", bounded=False, whole=True)
-    counts["establishments"] = wh.read("establishments").count()
-    # Rows that will not reach the facts, with their reason, beside the silver rows.
-    rejected = QA.rejected_rows(study.annotated, study.geography.municipio, study.municipality_keys,
-                                study.industry_keys)
-    wh.replace_years(rejected, "rejected_rows", bounded=False, whole=True)
-    return counts
+def silver_job(study: Study, wh: Warehouse, deliveries: DataFrame | None = None, whole: bool = False) -> dict[str, int]:
+    """Dimensions with text keys, the year dimension, the conformed
+    establishments partitioned by year, and beside them the rows that will not
+    reach the facts. Only years whose deliveries have changed since the last run
+    are written, all of them with ``whole`` or after a change of a dimension.
+    Returns rows per table."""
+    check_keys(study)
+    write_rows(study, wh, deliveries, whole)
+    tables = {**dimension_tables(study), "dim_ano": DIM.year_dimension(study.spark)}
+
+    def write(name: str) -> int:
+        wh.replace(tables[name], name)
+        return wh.read(name).count()
+
+    counts = run_concurrently({name: (lambda n=name: write(n)) for name in tables})
+    return {**counts, "establishments": wh.read("establishments").count()}
+
+
+def write_rows(study: Study, wh: Warehouse, deliveries: DataFrame | None = None, whole: bool = False) -> None:
+    """The row-level silver tables of the years that have changed."""
+    changes = Changes.since(study, wh, SILVER_LOG, deliveries, whole)
+    if not changes.years:
+        return
+    touched = changes.touched()
+    options = {"bounded": False, "whole": whole, "years": changes.years}
+    rows = study.conformed_with_file(touched).select("ano", "id_municipio", "classe")
+    wh.replace_years(rows.where(in_years(changes.years)), "establishments", **options)
+    rejected = QA.rejected_rows(study.annotated_rows(touched), study.geography.municipio, study.municipality_keys, study.industry_keys)
+    wh.replace_years(rejected.where(in_years(changes.years)), "rejected_rows", **options)
+    changes.save()
 
 
 # -- gold -----------------------------------------------------------------------
@@ -135,9 +153,11 @@ def dimension_load(study: Study, wh: Warehouse) -> dict[str, int]:
     return counts
 
 
-def write_facts(study: Study, wh: Warehouse, lq: DataFrame, count: bool = True, whole: bool = False) -> dict[str, int]:
+def write_facts(
+    study: Study, wh: Warehouse, lq: DataFrame, count: bool = True, whole: bool = False, years: list[int | None] | None = None
+) -> dict[str, int]:
     """Write the six fact tables (partitioned by year) from one quotient table;
-    years that it lacks stay, or go with ``whole``;
+    years that it lacks stay, or go if they are in ``years`` or with ``whole``;
     with ``count`` the rows of each written table are read back."""
     cached = lq.is_cached
     if not cached:
@@ -145,7 +165,7 @@ def write_facts(study: Study, wh: Warehouse, lq: DataFrame, count: bool = True,
 
     def write(grain):
         name = Q.FACT_TABLES[grain]
-        wh.replace_years(Q.as_fact(lq, *grain), name, whole=whole)
+        wh.replace_years(Q.as_fact(lq, *grain), name, whole=whole, years=years)
         return wh.read(name).count() if count else -1
 
     counts = run_concurrently({Q.FACT_TABLES[g]: (lambda g=g: write(g)) for g in Q.GRAINS})
@@ -155,7 +175,7 @@ def write_facts(study: Study, wh: Warehouse, lq: DataFrame, count: bool = True,
 
 
 def serving_refresh(
-    study: Study, wh: Warehouse, years: list[int] | None = None, count: bool = True
+    study: Study, wh: Warehouse, years: list[int | None] | None = None, count: bool = True
 ) -> dict[str, int]:
     """Rebuild the six serving tables from the stored facts and dimensions.
 
@@ -169,7 +189,7 @@ def serving_refresh(
     def rebuild(grain, name):
         fact = wh.read(Q.FACT_TABLES[grain])
         if years is not None:
-            fact = fact.where(F.col("ano").isin(years))
+            fact = fact.where(in_years(years))
         view = S.label_fact(fact, chains[grain[0]], labels[grain[1]], *grain)
         region = S.GEO_COLUMNS[grain[0]][1]
         if years is None:
@@ -185,7 +205,7 @@ def serving_refresh(
                 .parquet(wh.path(name))
             )
         else:
-            wh.replace_years(view, name, sort_by=["id_uf", region])
+            wh.replace_years(view, name, sort_by=["id_uf", region], years=years)
         return wh.read(name).count() if count else -1
 
     return run_concurrently({name: (lambda g=g, n=name: rebuild(g, n)) for g, name in S.VIEW_TABLES.items()})
@@ -202,13 +222,13 @@ def gold_job(study: Study, wh: Warehouse) -> DataFrame:
     return read_all_levels(wh)
 
 
-def read_all_levels(wh: Warehouse, years: list[int] | None = None) -> DataFrame:
+def read_all_levels(wh: Warehouse, years: list[int | None] | None = None) -> DataFrame:
     """The stored facts in the ``all_levels`` form."""
     out = None
     for (g, s), name in Q.FACT_TABLES.items():
         f = wh.read(name)
         if years is not None:
-            f = f.where(F.col("ano").isin(years))
+            f = f.where(in_years(years))
         part = f.select(
             F.lit(g).alias("nivel_geo"),
             F.lit(s).alias("nivel_setor"),
@@ -227,30 +247,85 @@ def full_rebuild(study: Study, wh: Warehouse) -> dict[str, int]:
     layer stops the run. Every table is replaced, so a rerun gives the same
     tables. Returns rows per table."""
     check_keys(study)
-    counts = {"bronze": bronze_job(study, wh), **silver_job(study, wh)}
+    counts = {"bronze": bronze_job(study, wh, whole=True), **silver_job(study, wh, whole=True)}
     gold_job(study, wh)
     counts.update({name: wh.read(name).count() for name in (*Q.FACT_TABLES.values(), *S.VIEW_TABLES.values())})
-    wh.save_version(delivery_set(study, study.current), DELIVERY_LOG)
+    Changes.since(study, wh, DELIVERY_LOG, whole=True, dimensions=True).save()
     return counts
 
 
 # -- incremental refresh ----------------------------------------------------------
-DELIVERY_LOG = "_deliveries"
-
-
-def delivery_set(study: Study, deliveries: DataFrame) -> DataFrame:
-    """(ano, source_path, delivered_at) of the given deliveries, the year
-    taken from the file name."""
-    m = study.manifest.select("source_path", "delivered_at", "ano")
-    d = deliveries.select("source_path", "delivered_at")
-    return m.join(d, ["source_path", "delivered_at"]).select("ano", "source_path", "delivered_at")
+# What each layer was last built from.
+BRONZE_LOG, SILVER_LOG, DELIVERY_LOG = "_bronze_deliveries", "_silver_deliveries", "_deliveries"
+LOG_COLUMNS = ("file_name", "source_path", "delivered_at", "ano", "dimensoes")
+
+
+def in_years(years: list[int | None]) -> Column:
+    """Rows of the given years; None stands for rows without one."""
+    known = F.coalesce(F.col("ano").isin([y for y in years if y is not None]), F.lit(False))
+    return known | F.col("ano").isNull() if None in years else known
+
+
+def dimension_mark(study: Study) -> str:
+    """A short text that changes whenever a dimension does."""
+    sums = [
+        df.select(F.lit(name).alias("name"), F.xxhash64(*df.columns).cast("decimal(38,0)").alias("mark")).groupBy("name").agg(F.sum("mark").alias("mark"))
+        for name, df in dimension_tables(study).items()
+    ]
+    return ",".join(str(r.mark) for r in reduce(DataFrame.unionByName, sums).orderBy("name").collect())
+
+
+@dataclass
+class Changes:
+    """What differs between the deliveries that count now and those that a
+    layer was last built from. All tables here have a row per delivery and
+    year, so only they and the short list of years reach the driver."""
+
+    wh: Warehouse
+    log: str
+    deliveries: DataFrame
+    now: DataFrame
+    rows: DataFrame
+    years: list[int | None]
+
+    @classmethod
+    def since(
+        cls, study: Study, wh: Warehouse, log: str, deliveries: DataFrame | None = None, whole: bool = False, dimensions: bool = False
+    ) -> Changes:
+        """Against the last run; against nothing with ``whole``. With
+        ``dimensions`` their change affects every year."""
+        deliveries = study.current if deliveries is None else deliveries
+        mark, keys = F.lit(dimension_mark(study) if dimensions else ""), ["source_path", "delivered_at"]
+        before = None if whole else wh.read_version(log)
+        if before is None:
+            now = study.delivery_years(deliveries).withColumn("dimensoes", mark)
+            rows = now = now.select(*LOG_COLUMNS).persist()
+        else:
+            # Years are read from the rows of new deliveries only; the log has the others.
+            new = deliveries.join(before.select(*keys).distinct(), keys, "left_anti")
+            kept = before.drop("dimensoes").join(deliveries.select(*keys), keys, "left_semi")
+            now = kept.unionByName(study.delivery_years(F.broadcast(new))).withColumn("dimensoes", mark).select(*LOG_COLUMNS).persist()
+            before = before.select(*LOG_COLUMNS)
+            rows = now.exceptAll(before).unionByName(before.exceptAll(now)).persist()
+        years = sorted((r.ano for r in rows.select("ano").distinct().collect()), key=lambda y: (y is not None, y))
+        return cls(wh, log, deliveries, now, rows, years)
+
+    def touched(self) -> DataFrame:
+        """The deliveries that have rows in the changed years."""
+        own = self.now.where(in_years(self.years)).select("source_path", "delivered_at").distinct()
+        return F.broadcast(self.deliveries.join(own, ["source_path", "delivered_at"], "left_semi"))
+
+    def save(self) -> None:
+        """Note that the layer is up to date; the last step of its job."""
+        self.wh.save_version(self.now, self.log)
+        self.now.unpersist()
+        self.rows.unpersist()
 
 
 def dimensions_changed(study: Study, wh: Warehouse) -> bool:
-    """True when a stored dimension differs from the one built now (for
-    instance a new section label renumbers the sections): every fact year
-    then has to be rebuilt. The dimensions are small, so the comparison is
-    two bounded set differences per table."""
+    """True when a stored dimension differs from the one built now. The
+    dimensions are small, so the comparison is two bounded set differences per
+    table."""
     for name, df in dimension_tables(study).items():
         if not wh.exists(name):
             return True
@@ -260,65 +335,73 @@ def dimensions_changed(study: Study, wh: Warehouse) -> bool:
     return False
 
 
-def affected_years(study: Study, wh: Warehouse, deliveries: DataFrame) -> list[int]:
-    """Years whose set of deliveries differs from the one recorded by the
-    last run (every year, on an empty warehouse or after a dimension
-    change). The delivery sets hold one row per delivered file, so only the
-    short list of years reaches the driver."""
-    now = delivery_set(study, deliveries)
-    before = wh.read_version(DELIVERY_LOG)
-    if before is None or dimensions_changed(study, wh):
-        return sorted(r["ano"] for r in now.select("ano").distinct().collect())
-    before = before.select("ano", "source_path", "delivered_at")
-    diff = now.exceptAll(before).unionByName(before.exceptAll(now))
-    return sorted(r["ano"] for r in diff.select("ano").distinct().collect())
-
-
 def stale_years(study: Study, wh: Warehouse, deliveries: DataFrame) -> list[int]:
     """Years the warehouse holds that no given delivery covers any more."""
     before = wh.read_version(DELIVERY_LOG)
     if before is None:
         return []
-    now = delivery_set(study, deliveries).select("ano").distinct()
+    now = study.delivery_years(deliveries).select("ano").distinct()
     return sorted(r["ano"] for r in before.select("ano").distinct().exceptAll(now).collect())
 
 
-def refresh_years(study: Study, wh: Warehouse, deliveries: DataFrame | None = None) -> list[int]:
-    """Bring the warehouse up to date with ``deliveries`` (default: the
-    current ones), rewriting only the affected years of the establishments,
-    the six facts and the six serving tables.
+def refresh_years(study: Study, wh: Warehouse, deliveries: DataFrame | None = None) -> list[int | None]:
+    """Bring the warehouse in line with ``deliveries`` (default: the current
+    ones): new, corrected and withdrawn ones. Only the affected years of the
+    establishments, rejected rows, facts and serving tables are written, and
+    years that are no longer delivered lose their rows. The bronze table takes
+    part if the warehouse has one.
 
-    Dimensions and then the delivery log are written last, so a run stopped at any point is
-    simply redone by the next run: every write replaces whole year
-    partitions, which never duplicates rows. Returns the refreshed years.
-    """
-    d = study.current if deliveries is None else deliveries
-    years = affected_years(study, wh, d)
+    Each layer notes what it was built from as its last step and replaces whole
+    partitions, so a run stopped at any point is simply redone by the next one.
+    Returns the refreshed years."""
+    check_keys(study)
+    if wh.exists("bronze"):
+        bronze_job(study, wh, deliveries)
+    # A changed dimension concerns every year.
+    new_dimensions = dimensions_changed(study, wh)
+    write_rows(study, wh, deliveries, whole=new_dimensions)
+    changes = Changes.since(study, wh, DELIVERY_LOG, deliveries, whole=False, dimensions=True)
+    years = changes.years
+    if new_dimensions:
+        years = sorted({*years, *(r.ano for r in changes.now.select("ano").distinct().collect())}, key=lambda y: (y is not None, y))
     if not years:
         return []
-    stale = stale_years(study, wh, d)
-    if stale:
-        # Partitions of earlier runs are left in place; the owner decides.
-        log.warning("years %s are stored but no longer delivered; their partitions were left as they are", stale)
-    check_keys(study)
-    files = delivery_set(study, d).where(F.col("ano").isin(years)).select("source_path", "delivered_at")
-    # A subset of the size-checked current deliveries.
-    touched = F.broadcast(d.join(files, ["source_path", "delivered_at"], "left_semi"))
-    conformed = study.conformed_with_file(touched).where(F.col("ano").isin(years))
-    wh.replace_years(conformed.select("ano", "id_municipio", "classe"), "establishments", bounded=False)
-    cells = study.cells_of(wh.read("establishments").where(F.col("ano").isin(years))).persist()
-    write_facts(study, wh, study.quotients(Q.GRAINS, cells=cells), count=False)
+    rows = wh.read("establishments").where(in_years(years))
+    cells = study.cells_of(rows.withColumn("ano", F.col("ano").cast("int"))).persist()
+    write_facts(study, wh, study.quotients(Q.GRAINS, cells=cells), count=False, years=years)
     serving_refresh(study, wh, years, count=False)
     # Only now: a run stopped before this still finds the old dimensions, and
     # so rebuilds every year.
-    if dimensions_changed(study, wh):
+    if new_dimensions:
         for name, df in dimension_tables(study).items():
             wh.replace(df, name)
-    wh.save_version(delivery_set(study, d), DELIVERY_LOG)
+    changes.save()
     cells.unpersist()
     return years
 
 
+def year_counts(wh: Warehouse) -> DataFrame:
+    """Rows of every table per year: table_name, ano, n. A bronze row has the
+    year of its file's name."""
+    names = ["establishments", *Q.FACT_TABLES.values(), *S.VIEW_TABLES.values()]
+    tables = {"bronze": wh.read("bronze").withColumn("ano", year_from_filename("file_name"))} | {name: wh.read(name) for name in names}
+    parts = [df.groupBy(F.col("ano").cast("int").alias("ano")).agg(F.count(F.lit(1)).alias("n")).withColumn("table_name", F.lit(name)) for name, df in tables.items()]
+    return reduce(DataFrame.unionByName, parts).where("n > 0")
+
+
+def withdraw_deliveries(study: Study, wh: Warehouse, withdrawn: Column) -> DataFrame:
+    """Take back the deliveries for which ``withdrawn`` holds (a condition on
+    the delivery manifest). A file falls back to its latest remaining delivery,
+    or vanishes with its last one. Returns table_name, ano, linhas_antes and
+    linhas_depois for every table and year."""
+    before = year_counts(wh).withColumnRenamed("n", "antes").checkpoint()
+    refresh_years(study, wh, D.superseded_deliveries(study.manifest.where(~withdrawn), earliest=False))
+    both = before.unionByName(year_counts(wh).withColumnRenamed("n", "depois"), allowMissingColumns=True)
+    return both.groupBy("table_name", "ano").agg(
+        F.coalesce(F.sum("antes"), F.lit(0)).cast("long").alias("linhas_antes"), F.coalesce(F.sum("depois"), F.lit(0)).cast("long").alias("linhas_depois")
+    )
+
+
 # Equivalent DuckDB SQL: the bronze rows.
 def _bronze_sql() -> str:
     from regiolq.operators.deliveries import DELIVERIES_CTE

@@ -37,6 +37,8 @@ CSV_ANO = "ano"
 CSV_MUNICIPIO = "id_municipio"
 CSV_CLASSE = "cnae_2"
 CSV_JOBS = "quantidade_vinculos_ativos"
+# Columns of the semicolon layout that no job needs.
+TXT_OTHERS = ("cnae_subclasse", "natureza_juridica", "tamanho_estab", "tipo_estab", "ind_simples", "cep", "bairro")
 
 
 def table_path(base_dir: str, name: str) -> str:

@@ -4,7 +4,7 @@ import pytest
 
 from table_checks import assert_same_rows, data_dir, duck
 from regiolq import catalog
-from regiolq.operators import analytics, deliveries, dimensions, enrich, quality, quotient, serving, sketches
+from regiolq.operators import analytics, deliveries, development, dimensions, enrich, quality, quotient, serving, sketches
 
 CASES = {
     "delivery_manifest": deliveries.DELIVERY_MANIFEST_SQL,
@@ -42,6 +42,9 @@ CASES = {
     "join_loss_audit": quality.JOIN_LOSS_AUDIT_SQL,
     "rejected_rows_report": quality.REJECTED_ROWS_SQL,
     "raw_code_profile": quality.RAW_CODE_PROFILE_SQL,
+    "growth_decomposition": development.GROWTH_DECOMPOSITION_SQL,
+    "industry_agglomeration": development.INDUSTRY_AGGLOMERATION_SQL,
+    "diversification_options": development.DIVERSIFICATION_OPTIONS_SQL,
     "heavy_hitter_municipalities": sketches.HEAVY_HITTERS_SQL,
     "view_section_municipality": serving.VIEW_SECTION_MUNICIPALITY_SQL,
     "view_division_municipality": serving.VIEW_DIVISION_MUNICIPALITY_SQL,

@@ -12,6 +12,7 @@ from regiolq.model import Study
 from regiolq.operators.deliveries import superseded_deliveries
 from regiolq.plans import layers as L
 from regiolq.plans.warehouse import Warehouse
+from regiolq.sources.tables import ALL_TABLES
 from regiolq.sources.text_files import read_delivery_files
 
 
@@ -132,11 +133,13 @@ def test_new_deliveries_are_seen_and_stopped_refresh_recovers(spark, scratch_dir
     when a run in between stops after writing the facts."""
     source = data_dir("sf0.001")
     folder = f"{scratch_dir}/in"
-    shutil.copytree(source, folder, ignore=shutil.ignore_patterns("doc*", "emb*", "pages*", "conv*", "lineitem*", "orders*"))
+    os.mkdir(folder)
+    for name in ALL_TABLES[2:]:
+        shutil.copyfile(f"{source}/{name}.parquet", f"{folder}/{name}.parquet")
+    spark.read.parquet(f"{source}/estb_txt.parquet").write.parquet(f"{folder}/estb_txt.parquet")
     whole = spark.read.parquet(f"{source}/estb_csv.parquet")
     late = whole.where(F.col("source_path").contains("2024"))
     early = whole.where(~F.col("source_path").contains("2024"))
-    shutil.move(f"{folder}/estb_csv.parquet", f"{scratch_dir}/whole.parquet")
     early.write.parquet(f"{folder}/estb_csv.parquet")
     wh = Warehouse(spark, f"{scratch_dir}/wh")
     assert 2024 not in L.refresh_years(Study(spark, folder), wh)
@@ -164,3 +167,71 @@ def test_gold_twice_keeps_dimensions_and_reports_orphans(spark, scratch_dir):
     L.gold_job(study, wh)
     assert wh.read("dim_uf").count() == first == 27
     assert wh.read("orphan_rows").count() > 0
+
+
+def warehouse_tables(wh):
+    names = ("bronze", "establishments", "rejected_rows", "fact_sec_muni", "fact_div_meso", "fact_sec_muni_mv", "fact_div_meso_mv", "dim_cnae", "dim_uf")
+    return {t: table_rows(wh, t) for t in names}
+
+
+def test_withdrawal_equals_a_rebuild_from_what_is_left(spark, scratch_dir):
+    """Also after a run that stops between two layers."""
+    study, wh = Study.of(spark, data_dir("sf0.001")), Warehouse(spark, f"{scratch_dir}/wh")
+    L.full_rebuild(study, wh)
+    late = F.col("delivered_at") >= F.lit("2020-01-01").cast("timestamp")
+
+    class Stopped(Warehouse):
+        def replace_years(self, df, table, *args, **kwargs):
+            if table.endswith("_mv"):
+                raise InterruptedError
+            super().replace_years(df, table, *args, **kwargs)
+
+    with pytest.raises(InterruptedError):
+        L.withdraw_deliveries(study, Stopped(spark, wh.root), late)
+    report = L.withdraw_deliveries(study, wh, late).collect()
+    left = Study(spark, data_dir("sf0.001"), raw={k: t.where(~late) for k, t in study.raw_layouts().items()})
+    other = Warehouse(spark, f"{scratch_dir}/other")
+    L.full_rebuild(left, other)
+    assert warehouse_tables(wh) == warehouse_tables(other)
+    assert {r.ano for r in report if r.table_name == "fact_sec_muni_mv" and r.linhas_depois == 0} >= {2022, 2023, 2024}
+    again = L.withdraw_deliveries(study, wh, late).collect()
+    assert again and all(r.linhas_antes == r.linhas_depois for r in again)
+
+
+def test_silver_leaves_unchanged_years_alone(spark, scratch_dir):
+    study, wh = Study.of(spark, data_dir("sf0.001")), Warehouse(spark, scratch_dir)
+
+    def written():
+        found = {}
+        for folder, _, files in os.walk(wh.path("establishments")):
+            found |= {os.path.join(folder, f): os.stat(os.path.join(folder, f)).st_mtime_ns for f in files if f.endswith(".parquet")}
+        return found
+
+    L.silver_job(study, wh, superseded_deliveries(study.manifest, earliest=True))
+    before = written()
+    L.silver_job(study, wh)
+    after = written()
+    redelivered = {f"ano={r['ano']}" for r in study.manifest.where(~F.col("vigente")).select("ano").distinct().collect()}
+    changed = {f.split("/")[-2] for f in after.keys() ^ before.keys()}
+    assert changed == redelivered
+    assert all(before[f] == after[f] for f in after.keys() & before.keys())
+    L.silver_job(study, wh)
+    assert written() == after
+    assert table_rows(wh, "establishments") == sorted(map(tuple, study.conformed.select("id_municipio", "classe", "ano").collect()), key=repr)
+
+
+def test_layout_follows_the_columns(spark, scratch_dir):
+    source, folder = data_dir("sf0.001"), f"{scratch_dir}/in"
+    os.mkdir(folder)
+    for name in ALL_TABLES[2:]:
+        shutil.copyfile(f"{source}/{name}.parquet", f"{folder}/{name}.parquet")
+    swapped = {"estb_txt": "estb_csv", "estb_csv": "estb_txt"}
+    for name, other in swapped.items():
+        shutil.copyfile(f"{source}/{name}.parquet", f"{folder}/{other}.parquet")
+    got, want = (catalog.establishment_conform(spark, d) for d in (folder, source))
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+    shutil.copyfile(f"{source}/estb_csv.parquet", f"{folder}/estb_csv.parquet")
+    renamed = spark.read.parquet(f"{source}/estb_txt.parquet").withColumnRenamed("cnae_classe", "klasse")
+    renamed.write.mode("overwrite").parquet(f"{folder}/estb_txt.parquet")
+    with pytest.raises(ValueError, match="cnae_classe.*klasse"):
+        catalog.establishment_conform(spark, folder)
