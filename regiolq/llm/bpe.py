@@ -19,21 +19,28 @@ column named like the result is replaced.
 from __future__ import annotations
 
 import json
-from array import array
 from collections.abc import Callable, Iterator
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+if TYPE_CHECKING:
+    import tiktoken
+
 # Unicode white space, as Java character-class text.
 _SPACE = r"\t-\r \x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 # A word begins at a white-space character that something else follows.
 WORD_START = rf"(?=\s[^{_SPACE}])"
 
-# Distinct words whose ids a worker remembers between batches.
-REMEMBERED_WORDS = 300_000
+# By byte: what WORD_START takes for white space, and what may begin a white-space
+# character of any kind.
+_SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+_MAYBE_SPACE = _SPACES | np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
+
 # Words handled at once; bounds a task's temporary arrays.
 SLICE_WORDS = 1_000_000
 
@@ -60,10 +67,10 @@ def split_words(text: Column, special: list[str]) -> Column:
 _BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
-def word_encoder(path: str) -> Callable[[str], list[int]]:
-    """Encodes one word. Byte-level vocabularies whose ids follow the order of
-    merging go to tiktoken, which is several times as fast on single words
-    and gives the same ids; others stay with the tokenizers library."""
+def word_encoder(path: str) -> Callable[[pa.Array], pa.ListArray]:
+    """Encodes a column of words. Byte-level vocabularies whose ids follow the
+    order of merging go to tiktoken, which is several times as fast and gives
+    the same ids; others stay with the tokenizers library."""
     tokenizer = load_tokenizer(path)
     rules = json.loads(tokenizer.to_str())
     vocabulary, merges = rules["model"].get("vocab"), rules["model"].get("merges")
@@ -76,30 +83,37 @@ def word_encoder(path: str) -> Callable[[str], list[int]]:
         import tiktoken
 
         special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
-        ranks = {p: i for i, p in enumerate(pieces(path).to_pylist()) if i not in special.values()}
+        by_id = pieces(path)
+        ranks = {p: i for i, p in enumerate(by_id.to_pylist()) if i not in special.values()}
         fast = tiktoken.Encoding("words", pat_str=_BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens=special)
-        return lambda word: fast.encode(word, allowed_special="all") if any(s in word for s in special) else fast.encode_ordinary(word)
-    return lambda word: tokenizer.encode(word, add_special_tokens=False).ids
-
-
-class WordTable:
-    """Ids of distinct words; each word is encoded once and then looked up."""
-
-    def __init__(self, path: str):
-        self.encode_word, self.known = word_encoder(path), {}
-
-    def encode(self, words: pa.Array) -> pa.ListArray:
-        """The ids of each word, as a list column."""
-        words = words.to_pylist()
-        new = [w for w in words if w not in self.known]
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known, new = {}, words
-        for word in new:
-            self.known[word] = array("I", self.encode_word(word)).tobytes()
-        ids = [self.known[w] for w in words]
-        ends = np.zeros(len(ids) + 1, np.int32)
-        np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)) // 4, out=ends[1:])
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.uint32)))
+        return lambda words: encode_joined(words, fast, pc.binary_length(by_id).to_numpy())
+    return lambda words: id_lists([e.ids for e in tokenizer.encode_batch(words.to_pylist(), add_special_tokens=False)])
+
+
+def id_lists(ids: list[list[int]]) -> pa.ListArray:
+    return pa.array(ids, pa.list_(pa.uint32()))
+
+
+def encode_joined(words: pa.StringArray, encoding: tiktoken.Encoding, piece_bytes: np.ndarray) -> pa.ListArray:
+    """The ids of each word, found by encoding all words as one text. The
+    tokenizer cuts that text before every word that begins like those inside a
+    text, and the bytes of the tokens tell where each word ends. Words that
+    begin otherwise, or hold a special token's string, are encoded alone."""
+    _, ends, data = words.buffers()
+    ends = np.frombuffer(ends, np.int32)[words.offset : words.offset + len(words) + 1]
+    data, starts, sizes = np.frombuffer(data or b"", np.uint8)[ends[0] : ends[-1]], ends[:-1] - ends[0], np.diff(ends)
+    padded = np.append(data, np.zeros(2, np.uint8))
+    alone = ~_SPACES[padded[starts]] | _MAYBE_SPACE[padded[starts + 1]] | (sizes < 2)
+    for mark in encoding.special_tokens_set:
+        alone |= pc.match_substring(words, mark).to_numpy(zero_copy_only=False)
+    text = data[np.repeat(~alone, sizes)].tobytes().decode()
+    ids = encoding.encode_to_numpy(text, disallowed_special=())
+    ends = np.searchsorted(np.cumsum(piece_bytes[ids]), np.cumsum(np.where(alone, 0, sizes)), "right")
+    joined = pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(ids))
+    rows, alone = np.arange(len(words)), np.flatnonzero(alone)
+    rows[alone] = len(words) + np.arange(len(alone))
+    others = id_lists([encoding.encode(w, allowed_special="all") for w in words.take(pa.array(alone)).to_pylist()])
+    return pa.concat_arrays([joined, others]).take(pa.array(rows))
 
 
 def binary_column(data: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -122,14 +136,14 @@ def with_words(docs: DataFrame, tokenizer_path: str, text: str = "text") -> Data
 
 def encode_batches(batches: Iterator[pa.RecordBatch], tokenizer_path: str, ids: str = "token_ids") -> Iterator[pa.RecordBatch]:
     """Replace ``_words`` by the ids of the text that they make up."""
-    table = WordTable(tokenizer_path)
+    encode_words = word_encoder(tokenizer_path)
     for batch in batches:
         column = batch.column("_words")
         ends, first = column.offsets.to_numpy(), 0
         while first < len(column):
             last = max(first + 1, int(np.searchsorted(ends, ends[first] + SLICE_WORDS, "right")) - 1)
             found = column.values.slice(ends[first], ends[last] - ends[first]).dictionary_encode()
-            coded = table.encode(found.dictionary).take(found.indices)
+            coded = encode_words(found.dictionary).take(found.indices)
             cuts = coded.offsets.to_numpy()[ends[first : last + 1] - ends[first]] - coded.offsets[0].as_py()
             yield with_column(batch, first, last - first, "_words", ids, binary_column(coded.flatten().to_numpy(), cuts * 4))
             first = last

@@ -62,6 +62,17 @@ def token_directions(n: int) -> np.ndarray:
     return ((code >> np.uint64(40)).astype(np.float32) / (1 << 23) - 1).reshape(n, DIMENSIONS)
 
 
+def mean_directions(token_ids: pa.BinaryArray, directions: np.ndarray) -> np.ndarray:
+    """The mean direction of each document's tokens; short documents lie nearer
+    to the middle."""
+    _, ends, data = token_ids.buffers()
+    ends = np.frombuffer(ends, np.int32)[token_ids.offset : token_ids.offset + len(token_ids) + 1] // 4
+    ids = np.frombuffer(data or b"", np.uint32)[ends[0] : ends[-1]]
+    sums, counts = np.zeros((len(ids) + 1, directions.shape[1])), np.diff(ends)
+    np.cumsum(directions.take(ids, axis=0), axis=0, out=sums[1:])
+    return np.diff(sums[ends - ends[0]], axis=0) / np.maximum(counts, 32)[:, None]
+
+
 def on_curve(docs: DataFrame, tokenizer_path: str, starts: np.ndarray) -> DataFrame:
     """The documents' token ids, places on the curve, and the first and last
     of the stretches beginning at ``starts`` that the place belongs to."""
@@ -70,11 +81,7 @@ def on_curve(docs: DataFrame, tokenizer_path: str, starts: np.ndarray) -> DataFr
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         directions = token_directions(vocabulary)
         for batch in bpe.encode_batches(batches, tokenizer_path):
-            means = np.zeros((batch.num_rows, DIMENSIONS))
-            for i, ids in enumerate(batch.column("token_ids")):
-                ids = np.frombuffer(ids.as_buffer(), np.uint32)
-                if len(ids):
-                    means[i] = directions.take(ids, axis=0).sum(axis=0) / max(len(ids), 32)
+            means = mean_directions(batch.column("token_ids"), directions)
             cells = np.clip((means + 0.5) * (1 << BITS), 0, (1 << BITS) - 1)
             keys = hilbert_key(cells)
             batch = batch.append_column("curve_key", pa.array(keys))
