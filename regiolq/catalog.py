@@ -23,6 +23,7 @@ from regiolq.operators import quotient as Q
 from regiolq.operators import profiles as PR
 from regiolq.operators import similarity as SIM
 from regiolq.operators import sketches as SK
+from regiolq.operators import vocations as V
 from regiolq.plans import layers as L
 from regiolq.plans.history import history_job
 from regiolq.plans.warehouse import Warehouse, fresh_root
@@ -371,6 +372,21 @@ def diversification_options(spark: SparkSession, base_dir: str) -> DataFrame:
     return DEV.diversification_options(Study.of(spark, base_dir).fact("micro", "divisao"))
 
 
+def significant_specializations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which specializations of municipalities are more than chance, per year and division."""
+    return V.significant_specializations(Study.of(spark, base_dir).cells)
+
+
+def vocation_phases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When each municipality's sector mix changed, and towards which section."""
+    return V.vocation_phases(Study.of(spark, base_dir).cells)
+
+
+def industry_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Industry classes that settle in the same microregions, as a tree per year."""
+    return V.industry_links(Study.of(spark, base_dir).cells)
+
+
 # -- structure of the economy ---------------------------------------------------------
 def peer_regions(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five microregions with the most similar section mix, per microregion and year."""
