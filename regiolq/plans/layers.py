@@ -402,6 +402,45 @@ def withdraw_deliveries(study: Study, wh: Warehouse, withdrawn: Column) -> DataF
     )
 
 
+def revise_industry(study: Study, wh: Warehouse, dictionary: DataFrame) -> DataFrame:
+    """Replace the warehouse's industry dictionary and bring the facts and
+    serving tables in line with it, from the stored establishments. Deliveries
+    are read again only if classes have come or gone, as this changes which
+    rows are rejected. A stopped run is simply repeated.
+
+    Returns table_name, linhas_antes, linhas_depois, and how many rows are gone
+    (linhas_removidas) and new (linhas_novas); a changed row counts as both."""
+    revised = Study(study.spark, study.base_dir, study.repair_tag, study.raw)
+    revised.industry = DIM.industry_dimension(dictionary).persist()
+    check_keys(revised)
+    names = ["dim_cnae", *Q.FACT_TABLES.values(), *S.VIEW_TABLES.values()]
+    before = {name: wh.read(name).checkpoint() for name in names}
+    old, new = before["dim_cnae"].select("classe"), revised.industry.select("classe")
+    if not old.exceptAll(new).isEmpty() or not new.exceptAll(old).isEmpty():
+        rejected = QA.rejected_rows(revised.annotated, revised.geography.municipio, revised.municipality_keys, revised.industry_keys)
+        wh.replace_years(rejected, "rejected_rows", bounded=False, whole=True)
+    rows = wh.read("establishments")
+    cells = revised.cells_of(rows.withColumn("ano", F.col("ano").cast("int"))).persist()
+    write_facts(revised, wh, revised.quotients(Q.GRAINS, cells=cells), count=False, whole=True)
+    serving_refresh(revised, wh, count=False)
+    wh.replace(revised.industry, "dim_cnae")
+    Changes.since(revised, wh, DELIVERY_LOG, whole=True, dimensions=True).save()
+    changes = [row_changes(before[name], wh.read(name)).select(F.lit(name).alias("table_name"), "*") for name in names]
+    cells.unpersist()
+    revised.industry.unpersist()
+    return reduce(DataFrame.unionByName, changes)
+
+
+def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row: how many rows there were and are, are gone and are new. Repeated
+    rows count each time, and null equals null."""
+    both = before.withColumn("_side", F.lit(-1)).unionByName(after.withColumn("_side", F.lit(1)))
+    rows = both.groupBy(*before.columns).agg(F.count_if(F.col("_side") < 0).alias("antes"), F.count_if(F.col("_side") > 0).alias("depois"))
+    more = F.col("depois") - F.col("antes")
+    sums = {"linhas_antes": F.col("antes"), "linhas_depois": F.col("depois"), "linhas_removidas": F.greatest(-more, F.lit(0)), "linhas_novas": F.greatest(more, F.lit(0))}
+    return rows.agg(*(F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(name) for name, c in sums.items()))
+
+
 # Equivalent DuckDB SQL: the bronze rows.
 def _bronze_sql() -> str:
     from regiolq.operators.deliveries import DELIVERIES_CTE
