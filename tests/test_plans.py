@@ -45,3 +45,16 @@ def test_year_filter_prunes_fact_partitions(spark, scratch_dir):
     L.write_facts(st, wh, st.quotient_table)
     p = plan_text(wh.read("fact_sec_muni").where(F.col("ano") == 2019))
     assert "PartitionFilters: [isnotnull(ano" in p and "(ano#" in p
+
+
+def test_quotients_count_by_division_not_class(spark):
+    """Made-up rows: two classes of one division in one municipality must meet
+    in one row before anything is shuffled, and unknown classes must not count."""
+    from regiolq.operators import enrich
+
+    rows = [("2019", "1", "10111")] * 2 + [("2019", "1", "10112"), ("2019", "1", "99999"), ("2019", "9", "10111"), (None, "1", "20001")]
+    conformed = spark.createDataFrame(rows, "ano string, id_municipio string, classe string")
+    chain = spark.createDataFrame([("1", "11", "111", "35")], "id_municipio string, id_microrregiao string, id_mesorregiao string, id_uf string")
+    industry = spark.createDataFrame([("10111", "10", "3"), ("10112", "10", "3"), ("20001", "20", "3")], "classe string, divisao string, secao string")
+    got = enrich.sector_cells(conformed, chain, industry).select("ano", "id_uf", "id_municipio", "divisao", "secao", "n").collect()
+    assert sorted(map(tuple, got), key=str) == [("2019", "35", "1", "10", "3", 3), (None, "35", "1", "20", "3", 1)]
