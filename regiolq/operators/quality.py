@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from regiolq.functions.codes import CLASS_SENTINEL, round_half_away
 from regiolq.operators.dimensions import Geography
+from regiolq.operators.enrich import judged_cells
 from regiolq.operators.quotient import REGION_LEVELS
 from regiolq.sizing import bounded_broadcast
 
@@ -83,18 +84,14 @@ def foreign_key_check(geo: Geography, facts: dict[tuple[str, str], DataFrame]) -
 
 
 def join_loss_audit(conformed: DataFrame, municipality_keys: DataFrame, industry_keys: DataFrame) -> DataFrame:
-    """Per year: rows_in, rows_kept, rows_lost and lost_pct (2 decimals).
+    """Per year: rows_in, rows_kept, rows_lost and lost_pct (2 decimals)."""
+    return yearly_losses(judged_cells(conformed, municipality_keys, industry_keys))
 
-    Counts are taken per (year, municipality, class) first, so the lookups
-    touch each distinct key once per task.
-    """
-    counts = conformed.groupBy("ano", "id_municipio", "classe").agg(F.count(F.lit(1)).alias("n"))
-    m = municipality_keys.select("id_municipio", F.lit(True).alias("_m"))
-    i = industry_keys.select("classe", F.lit(True).alias("_i"))
-    j = counts.join(m, "id_municipio", "left").join(i, "classe", "left")
-    kept = F.col("_m") & F.col("_i")
-    r = j.groupBy("ano").agg(
-        F.sum("n").alias("rows_in"), F.coalesce(F.sum(F.when(kept, F.col("n"))), F.lit(0)).alias("rows_kept")
+
+def yearly_losses(cells: DataFrame) -> DataFrame:
+    """The same from ``judged_cells``."""
+    r = cells.groupBy("ano").agg(
+        F.sum("n").alias("rows_in"), F.coalesce(F.sum(F.when(F.col("completa"), F.col("n"))), F.lit(0)).alias("rows_kept")
     )
     return r.select(
         F.col("ano").cast("int").alias("ano"),

@@ -58,3 +58,15 @@ def test_quotients_count_by_division_not_class(spark):
     industry = spark.createDataFrame([("10111", "10", "3"), ("10112", "10", "3"), ("20001", "20", "3")], "classe string, divisao string, secao string")
     got = enrich.sector_cells(conformed, chain, industry).select("ano", "id_uf", "id_municipio", "divisao", "secao", "n").collect()
     assert sorted(map(tuple, got), key=str) == [("2019", "35", "1", "10", "3", 3), (None, "35", "1", "20", "3", 1)]
+
+
+def test_one_count_gives_quotients_and_losses(spark):
+    """Made-up rows: an unknown class, an unknown municipality and a null one stay in the counts, marked."""
+    from regiolq.operators import enrich, quality
+
+    conformed = spark.createDataFrame([(2019, "1", "10111")] * 2 + [(2019, "1", "99999"), (2019, "9", "10111"), (2020, None, "10111")], "ano int, id_municipio string, classe string")
+    chain = spark.createDataFrame([("1", "11", "111", "35")], "id_municipio string, id_microrregiao string, id_mesorregiao string, id_uf string")
+    industry = spark.createDataFrame([("10111", "10", None)], "classe string, divisao string, secao string")
+    cells = enrich.judged_cells(conformed, chain, industry)
+    assert [(r.ano, r.id_uf, r.divisao, r.n) for r in cells.where("completa").collect()] == [(2019, "35", "10", 2)]
+    assert sorted(map(tuple, quality.yearly_losses(cells).collect())) == [(2019, 4, 2, 2, 50.0), (2020, 1, 0, 1, 100.0)]
