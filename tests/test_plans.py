@@ -70,3 +70,14 @@ def test_one_count_gives_quotients_and_losses(spark):
     cells = enrich.judged_cells(conformed, chain, industry)
     assert [(r.ano, r.id_uf, r.divisao, r.n) for r in cells.where("completa").collect()] == [(2019, "35", "10", 2)]
     assert sorted(map(tuple, quality.yearly_losses(cells).collect())) == [(2019, 4, 2, 2, 50.0), (2020, 1, 0, 1, 100.0)]
+
+
+def test_row_level_tables_are_written_where_they_are_read(spark, scratch_dir):
+    """Each of three tasks writes its own file for both years; years that lose their rows are emptied."""
+    wh, setting = Warehouse(spark, scratch_dir), "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting, None)
+    wh.replace_years(spark.range(0, 300, 1, 3).select("id", (2019 + F.col("id") % 2).alias("ano")), "rows", bounded=False, years=[2019, 2020])
+    assert wh.read("rows").select("ano", F.input_file_name()).distinct().groupBy("ano").count().orderBy("ano").collect() == [(2019, 3), (2020, 3)]
+    assert spark.conf.get(setting, None) == before
+    wh.replace_years(spark.range(5).select("id", F.lit(2020).alias("ano")), "rows", bounded=False, years=[2019, 2020])
+    assert [tuple(r) for r in wh.read("rows").groupBy("ano").count().collect()] == [(2020, 5)]
